@@ -36,8 +36,15 @@ MISSING_TOKENS: tuple[str, ...] = (
     "-1.#QNAN",
 )
 
-# Leading or trailing white space of any Unicode kind (tabs, no-break spaces, ...).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# Every Unicode White_Space character: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# en quad through hair space block, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def as_col(c: Column | str) -> Column:
@@ -65,10 +72,11 @@ def null_if_missing(c: Column | str) -> Column:
 def strip_outer_space(c: Column | str) -> Column:
     """Remove leading and trailing white space of any Unicode kind.
 
-    ``trim`` only removes the ASCII space, so tabs and no-break spaces
-    would survive it.
+    Plain ``trim`` only removes the ASCII space, so tabs and no-break
+    spaces would survive it; trimming the whole White_Space set is a
+    character-set trim, far cheaper than a regular expression.
     """
-    return F.regexp_replace(as_col(c), _OUTER_SPACE, "")
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def normalise_code(c: Column | str) -> Column:

@@ -125,7 +125,14 @@ def _run_batch(spark: SparkSession, marketplace: DataFrame, international: DataF
         merged = combined.groupBy("sale_date", "sku", "sale_month").agg(
             *[F.sum(m).alias(m) for m in _MEASURES]
         )
-        _state_types(merged).write.mode("overwrite").partitionBy("sale_month").parquet(merged_path)
+        # one task per month writes that month's files: no small-file spray across months
+        (
+            _state_types(merged)
+            .repartition("sale_month")
+            .write.mode("overwrite")
+            .partitionBy("sale_month")
+            .parquet(merged_path)
+        )
     new_content = spark.read.parquet(merged_path)
     (
         _state_types(new_content)

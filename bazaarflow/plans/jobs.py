@@ -4,8 +4,9 @@ Every job reads the raw tables from ``base_dir`` (``<base_dir>/<name>.parquet``)
 and returns a DataFrame; jobs that publish files or keep state write below
 the shared folder named by ``spark.checkpoint.dir``.  Most jobs are one
 lazy plan: the raw scans, staging, the fact aggregate and the final
-report run as a single Spark job, and where a plan uses the fact twice
-Spark reuses the fact's shuffle instead of recomputing it.
+report run as a single Spark job.  Where a job reads the fact (or the
+date dimension) in several branches, it is checkpointed once so the raw
+feeds are parsed only once.
 """
 
 from __future__ import annotations
@@ -57,6 +58,29 @@ def _dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return dims.build_dim_date(_fact(spark, base_dir))
 
 
+def _reused(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise a result that several branches of one plan read.
+
+    Catalyst prunes each branch differently (the calendar needs only the
+    dates, a KPI needs the measures), so the branches would otherwise
+    re-read and re-parse the raw feeds once each.  The result is written
+    once as Parquet in the shared folder and read back: one job, it
+    survives executor loss, cuts the lineage, and later scans still prune
+    columns.
+    """
+    path = f"{job_folder(spark, 'reuse')}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _shared_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _reused(spark, _fact(spark, base_dir))
+
+
+def _shared_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _reused(spark, _dim_date(spark, base_dir))
+
+
 def _calendar(fact: DataFrame) -> DataFrame:
     return dims.extend_calendar(dims.build_dim_date(fact))
 
@@ -131,11 +155,11 @@ def date_spine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.missing_dates(_dim_date(spark, base_dir))
+    return dims.missing_dates(_shared_dim_date(spark, base_dir))
 
 
 def calendar_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.calendar_gap_fill(_dim_date(spark, base_dir))
+    return dims.calendar_gap_fill(_shared_dim_date(spark, base_dir))
 
 
 def calendar_add_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +171,7 @@ def calendar_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extend_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.extend_calendar(_dim_date(spark, base_dir))
+    return dims.extend_calendar(_shared_dim_date(spark, base_dir))
 
 
 # --- KPIs -----------------------------------------------------------------------
@@ -174,7 +198,7 @@ def kpi_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_monthly_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact(spark, base_dir)
+    fact = _shared_fact(spark, base_dir)
     return kpi.kpi_monthly_star(fact, dims.build_dim_date(fact))
 
 
@@ -187,17 +211,17 @@ def kpi_top_products_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_daily_zero_filled(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact(spark, base_dir)
+    fact = _shared_fact(spark, base_dir)
     return kpi.kpi_daily_zero_filled(fact, _calendar(fact))
 
 
 def daily_revenue_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact(spark, base_dir)
+    fact = _shared_fact(spark, base_dir)
     return kpi.daily_revenue_by_weekday(fact, _calendar(fact))
 
 
 def kpi_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact(spark, base_dir)
+    fact = _shared_fact(spark, base_dir)
     return kpi.kpi_weekday(kpi.daily_revenue_by_weekday(fact, _calendar(fact)))
 
 
@@ -210,7 +234,7 @@ def kpi_iso_week(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rolling_7day_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact(spark, base_dir)
+    fact = _shared_fact(spark, base_dir)
     return kpi.rolling_7day_revenue(fact, _calendar(fact))
 
 
@@ -256,7 +280,7 @@ def reconcile_cancelled_quantity(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def _mart_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    fact = _fact(spark, base_dir)
+    fact = _shared_fact(spark, base_dir)
     return {"sales_fact": fact, "dim_date": dims.build_dim_date(fact), "dim_product": dims.build_dim_product(fact)}
 
 
@@ -275,7 +299,7 @@ def check_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconcile_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact(spark, base_dir)
+    fact = _shared_fact(spark, base_dir)
     dim_date = dims.build_dim_date(fact)
     calendar = dims.extend_calendar(dim_date)
     return quality.reconcile_revenue_totals(
@@ -296,7 +320,7 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _raw(spark, base_dir, feeds.INTERNATIONAL)
     stg_m = stage_marketplace(m, REPAIR)
     stg_i = stage_international(i, REPAIR)
-    fact = build_sales_fact(union_channels(stg_m, stg_i))
+    fact = _reused(spark, build_sales_fact(union_channels(stg_m, stg_i)))
     return quality.row_counts(
         {
             "marketplace_orders": m,

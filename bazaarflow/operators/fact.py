@@ -16,6 +16,8 @@ DOUBLE.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ FACT_COLUMNS: tuple[str, ...] = (
 )
 
 
-def fact_lines(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Staged lines that can enter the fact, with the cancellation flag.
+def line_values(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Staged lines reduced to what the fact sums, with the cancellation flag; no line dropped.
 
     A staged SKU that is empty or a missing-value token counts as absent,
     as it would after a round trip through a CSV file.  ``extra`` names
@@ -52,13 +54,25 @@ def fact_lines(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         F.col("quantity").cast("bigint").alias("quantity"),
         F.col("revenue_local").cast(MONEY).alias("revenue_local"),
         F.col("status").eqNullSafe(CANCELLED).alias("is_cancelled"),
-    ).where(F.col("sale_date").isNotNull() & F.col("sku").isNotNull())
+    )
+
+
+def fact_lines(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Lines that can enter the fact: those with a sale date and a SKU."""
+    return line_values(staged, extra).where(F.col("sale_date").isNotNull() & F.col("sku").isNotNull())
 
 
 def aggregate_measures(lines: DataFrame, keys: tuple[str, ...] = FACT_KEYS) -> DataFrame:
-    """Gross, cancelled and net measures per key over fact lines, money as DECIMAL."""
+    """Gross, cancelled and net measures per key, money as DECIMAL; groups with a NULL key are dropped.
+
+    The NULL-key groups are dropped after aggregating, through a per-group
+    flag, instead of filtering the lines first: a line filter would be
+    pushed into the scan stage and parse every raw date and SKU twice (once
+    to filter, once to group), while the few NULL-key groups cost nothing.
+    """
     zero_money = F.lit(0).cast(MONEY)
     cancelled = F.col("is_cancelled")
+    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     return (
         lines.groupBy(*keys)
         .agg(
@@ -70,7 +84,10 @@ def aggregate_measures(lines: DataFrame, keys: tuple[str, ...] = FACT_KEYS) -> D
             F.coalesce(F.sum(F.when(cancelled, F.col("revenue_local"))), zero_money).alias(
                 "cancelled_revenue_local"
             ),
+            F.min(keyed).alias("__keyed"),
         )
+        .where(F.col("__keyed"))
+        .drop("__keyed")
         .withColumns(
             {
                 "net_quantity": F.col("gross_quantity") - F.col("cancelled_quantity"),
@@ -96,7 +113,7 @@ def publish_fact(measures: DataFrame) -> DataFrame:
 
 def build_sales_fact(staged: DataFrame) -> DataFrame:
     """Date-by-SKU fact from the union of staged feeds."""
-    return publish_fact(aggregate_measures(fact_lines(staged)))
+    return publish_fact(aggregate_measures(line_values(staged)))
 
 
 def deduplicate_lines(staged: DataFrame, key: str = "line_id") -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ..functions.calendar import year_month
-from ..operators.fact import aggregate_measures, fact_lines, publish_fact
+from ..operators.fact import aggregate_measures, line_values, publish_fact
 from ..operators.staging import REPAIR, stage_international, stage_marketplace, union_channels
 from .storage import is_complete, path_exists
 
@@ -110,7 +110,7 @@ def _run_batch(spark: SparkSession, marketplace: DataFrame, international: DataF
     merged_path = f"{bdir}/merged"
     if not is_complete(spark, merged_path):
         delta = (
-            aggregate_measures(fact_lines(_staged_arrivals(marketplace, international, low, high)))
+            aggregate_measures(line_values(_staged_arrivals(marketplace, international, low, high)))
             .withColumn("sale_month", year_month("sale_date"))
         )
         delta = _state_types(delta)

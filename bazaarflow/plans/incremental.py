@@ -141,6 +141,11 @@ def _run_batch(spark: SparkSession, marketplace: DataFrame, international: DataF
         .partitionBy("sale_month")
         .parquet(f"{state}/fact")
     )
+    _log_batch(spark, state, batch_id, low, high)
+
+
+def _log_batch(spark: SparkSession, state: str, batch_id: int, low, high) -> None:
+    """Commit a batch: one appended log row, written only after its months are in place."""
     spark.createDataFrame([(batch_id, low, high)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{state}/log"
     )

@@ -125,10 +125,11 @@ def _run_batch(spark: SparkSession, marketplace: DataFrame, international: DataF
         merged = combined.groupBy("sale_date", "sku", "sale_month").agg(
             *[F.sum(m).alias(m) for m in _MEASURES]
         )
-        # one task per month writes that month's files: no small-file spray across months
+        # cluster rows by month and day, so each task writes into few month folders
+        # while no single task has to hold a whole month
         (
             _state_types(merged)
-            .repartition("sale_month")
+            .repartition("sale_month", "sale_date")
             .write.mode("overwrite")
             .partitionBy("sale_month")
             .parquet(merged_path)

@@ -389,7 +389,7 @@ def logistics_rate_card(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_kpi_files(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Write the four KPI CSV outputs below a fresh job folder; rows written per KPI."""
     out = job_folder(spark, "kpi_files", run_id)
-    return publish.build_kpi_files(_fact(spark, base_dir), out)
+    return publish.build_kpi_files(_shared_fact(spark, base_dir), out)
 
 
 def load_mart(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def start_marketplace_daily(
     feed_path: str,
     checkpoint_path: str,
     output_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 16,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:

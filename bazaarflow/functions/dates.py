@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import as_col, null_if_missing
+from .text import as_col
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,12 @@ def _parse_one(c: Column, fmt: DateFormat) -> Column:
 
 
 def parse_date(c: Column | str, formats: tuple[DateFormat, ...] = FEED_DATE_FORMATS) -> Column:
-    """Sale date of a raw cell, NULL when missing, unrecognised or not a real day."""
-    c = null_if_missing(as_col(c))
+    """Sale date of a raw cell, NULL when missing, unrecognised or not a real day.
+
+    No missing-value token has the shape of a date, so the shape patterns
+    alone also turn every token into NULL.
+    """
+    c = as_col(c)
     return F.coalesce(*[_parse_one(c, f) for f in formats])
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from .text import as_col, null_if_missing, strip_commas
+from .text import as_col, strip_commas
 
 NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_PART = r"^([+-]?[0-9]+)"
 
 # Money is carried as exact cents.  18 digits hold amounts far beyond any
 # sales line; sums widen to 28 digits automatically.
@@ -27,8 +26,12 @@ def is_numeral(c: Column | str) -> Column:
 
 
 def numeral_or_null(c: Column | str, remove_commas: bool) -> Column:
-    """The cell as numeral text (commas removed on request), or NULL."""
-    c = null_if_missing(c)
+    """The cell as numeral text (commas removed on request), or NULL.
+
+    No missing-value token is a numeral, so the pattern alone also turns
+    every token into NULL.
+    """
+    c = as_col(c)
     if remove_commas:
         c = strip_commas(c)
     return F.when(c.rlike(NUMERAL), c)
@@ -40,7 +43,7 @@ def truncated_integer(numeral: Column) -> Column:
     Taking the digits before the point avoids any rounding that a cast
     through a fixed-scale decimal could introduce.
     """
-    return F.regexp_extract(numeral, _INTEGER_PART, 1).try_cast("bigint")
+    return F.substring_index(numeral, ".", 1).try_cast("bigint")
 
 
 def parse_quantity(c: Column | str, remove_commas: bool = True) -> Column:

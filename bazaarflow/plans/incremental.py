@@ -10,6 +10,7 @@ Layout below the state folder::
 
     fact/sale_month=YYYY-MM/   the stored fact, exact money as DECIMAL
     batches/NNNNNNNN/bounds    (low, high] arrival window of the batch
+    batches/NNNNNNNN/delta     the batch's lines aggregated per (sale_date, sku)
     batches/NNNNNNNN/merged    new content of the months the batch touches
     log/                       one row per committed batch (append only)
 
@@ -107,33 +108,33 @@ def _staged_arrivals(marketplace: DataFrame, international: DataFrame, low, high
 def _run_batch(spark: SparkSession, marketplace: DataFrame, international: DataFrame, state: str,
                batch_id: int, low, high) -> None:
     bdir = _batch_dir(state, batch_id)
-    merged_path = f"{bdir}/merged"
+    delta_path, merged_path = f"{bdir}/delta", f"{bdir}/merged"
     if not is_complete(spark, merged_path):
-        delta = (
-            aggregate_measures(line_values(_staged_arrivals(marketplace, international, low, high)))
-            .withColumn("sale_month", year_month("sale_date"))
-        )
-        delta = _state_types(delta)
+        if not is_complete(spark, delta_path):
+            # the batch's lines aggregated per (sale_date, sku): the only pass over the raw feeds
+            delta = aggregate_measures(line_values(_staged_arrivals(marketplace, international, low, high)))
+            _state_types(delta.withColumn("sale_month", year_month("sale_date"))).write.mode("overwrite").parquet(
+                delta_path
+            )
+        delta = spark.read.parquet(delta_path)
         # months touched by this batch: at most one label per calendar month
         months = [r.sale_month for r in delta.select("sale_month").distinct().collect()]
         fact_path = f"{state}/fact"
         if path_exists(spark, fact_path) and months:
             existing = _state_types(spark.read.parquet(fact_path).where(F.col("sale_month").isin(months)))
-            combined = existing.unionByName(delta)
+            combined = existing.unionByName(_state_types(delta))
         else:
-            combined = delta
-        merged = combined.groupBy("sale_date", "sku", "sale_month").agg(
-            *[F.sum(m).alias(m) for m in _MEASURES]
-        )
-        # cluster rows by month and day, so each task writes into few month folders
-        # while no single task has to hold a whole month
-        (
-            _state_types(merged)
-            .repartition("sale_month", "sale_date")
-            .write.mode("overwrite")
-            .partitionBy("sale_month")
-            .parquet(merged_path)
+            combined = _state_types(delta)
+        # Range-partition by month and day, then sum per key within each range: one
+        # shuffle serves both the merge and the write.  Each task writes a
+        # contiguous run of days into one or two month folders, and no task has to
+        # hold a whole month.
+        merged = (
+            combined.repartitionByRange("sale_month", "sale_date")
+            .groupBy("sale_date", "sku", "sale_month")
+            .agg(*[F.sum(m).alias(m) for m in _MEASURES])
         )
+        _state_types(merged).write.mode("overwrite").partitionBy("sale_month").parquet(merged_path)
     new_content = spark.read.parquet(merged_path)
     (
         _state_types(new_content)

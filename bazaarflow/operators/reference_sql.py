@@ -589,3 +589,52 @@ WITH staged AS ({_MARKETPLACE_REPAIR_SELECT} FROM marketplace_orders),
 fact AS ({_fact_from('staged')})
 SELECT sale_date, CAST(SUM(gq - cq) AS BIGINT) AS total_net_quantity, CAST(SUM(gr - cr) AS DOUBLE) AS total_net_revenue
 FROM fact GROUP BY sale_date"""
+
+# --- marketplace attribute reports ---------------------------------------------------------------
+
+
+def _marketplace_lines_with(attrs: str) -> str:
+    return (
+        f"SELECT * FROM ({_MARKETPLACE_REPAIR_SELECT}, {attrs} FROM marketplace_orders) "
+        f"WHERE sale_date IS NOT NULL AND sku IS NOT NULL AND sku NOT IN ('', {_TOKENS})"
+    )
+
+
+_NET_MEASURES = (
+    "CAST(COUNT(*) AS BIGINT) AS lines, "
+    "CAST(SUM(quantity) - SUM(CASE WHEN status = 'CANCELLED' THEN quantity ELSE 0 END) AS BIGINT) AS net_quantity, "
+    "CAST(COALESCE(SUM(revenue_local), 0) - COALESCE(SUM(CASE WHEN status = 'CANCELLED' THEN revenue_local END), 0) "
+    "AS DOUBLE) AS net_revenue"
+)
+
+REGIONAL_REVENUE_SQL = (
+    f"SELECT {_ym('sale_date')} AS year_month, ship_state, {_NET_MEASURES}, "
+    "CAST(COUNT(*) FILTER (WHERE status = 'CANCELLED') AS BIGINT) AS cancelled_lines "
+    "FROM ("
+    + _marketplace_lines_with(f"COALESCE({_code('ship_state')}, 'UNKNOWN') AS ship_state")
+    + ") GROUP BY 1, 2"
+)
+FULFILMENT_MIX_SQL = (
+    f"SELECT fulfilment, ship_service_level, {_NET_MEASURES}, "
+    "COUNT(*) FILTER (WHERE status = 'CANCELLED') / COUNT(*) AS cancelled_share "
+    "FROM ("
+    + _marketplace_lines_with(
+        f"COALESCE({_code('fulfilment')}, 'UNKNOWN') AS fulfilment, "
+        f"COALESCE({_code('ship_service_level')}, 'UNKNOWN') AS ship_service_level"
+    )
+    + ") GROUP BY 1, 2"
+)
+B2B_MONTHLY_SHARE_SQL = (
+    f"SELECT {_ym('sale_date')} AS year_month, CAST(COUNT(*) FILTER (WHERE b2b) AS BIGINT) AS b2b_lines, "
+    "CAST(COALESCE(SUM(CASE WHEN status <> 'CANCELLED' THEN revenue_local END) FILTER (WHERE b2b), 0) AS DOUBLE) "
+    "AS b2b_net_revenue, "
+    "CAST(COALESCE(SUM(CASE WHEN status <> 'CANCELLED' THEN revenue_local END), 0) AS DOUBLE) AS total_net_revenue, "
+    "CASE WHEN COALESCE(SUM(CASE WHEN status <> 'CANCELLED' THEN revenue_local END), 0) <> 0 THEN "
+    "CAST(COALESCE(SUM(CASE WHEN status <> 'CANCELLED' THEN revenue_local END) FILTER (WHERE b2b), 0) AS DOUBLE) / "
+    "CAST(SUM(CASE WHEN status <> 'CANCELLED' THEN revenue_local END) AS DOUBLE) END AS b2b_share "
+    "FROM ("
+    + _marketplace_lines_with(
+        f"CASE WHEN {_code('b2b')} = 'TRUE' THEN true WHEN {_code('b2b')} = 'FALSE' THEN false END AS b2b"
+    )
+    + ") GROUP BY 1"
+)

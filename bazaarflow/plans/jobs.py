@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dimensions as dims
-from ..operators import feed_reports, kpi, ledgers, products, quality
+from ..operators import feed_reports, kpi, ledgers, marketplace_reports, products, quality
 from ..operators.fact import build_sales_fact, deduplicate_lines
 from ..operators.staging import (
     BASIC,
@@ -266,6 +266,21 @@ def channel_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi.channel_monthly_revenue(_staged(spark, base_dir, REPAIR))
 
 
+def regional_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketplace net revenue per month and delivery state."""
+    return marketplace_reports.regional_revenue(_raw(spark, base_dir, feeds.MARKETPLACE))
+
+
+def fulfilment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketplace lines, net revenue and cancelled share per fulfilment type and service level."""
+    return marketplace_reports.fulfilment_mix(_raw(spark, base_dir, feeds.MARKETPLACE))
+
+
+def b2b_monthly_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly share of marketplace net revenue from business buyers."""
+    return marketplace_reports.b2b_monthly_share(_raw(spark, base_dir, feeds.MARKETPLACE))
+
+
 # --- checks ---------------------------------------------------------------------
 
 

@@ -41,6 +41,9 @@ CASES = {
     "top_products_per_month": sql.TOP_PRODUCTS_PER_MONTH_SQL,
     "kpi_daily_by_channel": sql.KPI_DAILY_BY_CHANNEL_SQL,
     "channel_monthly_revenue": sql.CHANNEL_MONTHLY_REVENUE_SQL,
+    "regional_revenue": sql.REGIONAL_REVENUE_SQL,
+    "fulfilment_mix": sql.FULFILMENT_MIX_SQL,
+    "b2b_monthly_share": sql.B2B_MONTHLY_SHARE_SQL,
     "reconcile_gross_quantity": sql.RECONCILE_GROSS_QUANTITY_SQL,
     "reconcile_revenue_totals": sql.RECONCILE_REVENUE_TOTALS_SQL,
     "check_not_null": sql.CHECK_NOT_NULL_SQL,

@@ -125,12 +125,12 @@ def _run_batch(spark: SparkSession, marketplace: DataFrame, international: DataF
             combined = existing.unionByName(_state_types(delta))
         else:
             combined = _state_types(delta)
-        # Range-partition by month and day, then sum per key within each range: one
-        # shuffle serves both the merge and the write.  Each task writes a
-        # contiguous run of days into one or two month folders, and no task has to
-        # hold a whole month.
+        # Range-partition by month, day and SKU, then sum per key within each
+        # range: one shuffle serves both the merge and the write.  Each task
+        # writes a contiguous run of keys into one or two month folders, and even
+        # a day holding most of the rows is split across tasks.
         merged = (
-            combined.repartitionByRange("sale_month", "sale_date")
+            combined.repartitionByRange("sale_month", "sale_date", "sku")
             .groupBy("sale_date", "sku", "sale_month")
             .agg(*[F.sum(m).alias(m) for m in _MEASURES])
         )

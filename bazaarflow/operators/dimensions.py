@@ -53,20 +53,19 @@ def date_spine(dim_date: DataFrame) -> DataFrame:
     )
 
 
+def _gap_days(dim_date: DataFrame) -> DataFrame:
+    """Days of the spine that the calendar lacks, unordered."""
+    return date_spine(dim_date).join(dim_date.select("sale_date"), "sale_date", "left_anti")
+
+
 def missing_dates(dim_date: DataFrame) -> DataFrame:
     """Days of the spine that the calendar lacks, oldest first."""
-    spine = date_spine(dim_date)
-    return (
-        spine.join(dim_date.select("sale_date"), "sale_date", "left_anti")
-        .select(F.col("sale_date").alias("missing_date"))
-        .orderBy("missing_date")
-    )
+    return _gap_days(dim_date).select(F.col("sale_date").alias("missing_date")).orderBy("missing_date")
 
 
 def calendar_gap_fill(dim_date: DataFrame) -> DataFrame:
     """Append the missing days with NULL attributes; a second pass adds nothing."""
-    gaps = missing_dates(dim_date).select(F.col("missing_date").alias("sale_date"))
-    return dim_date.unionByName(gaps, allowMissingColumns=True)
+    return dim_date.unionByName(_gap_days(dim_date), allowMissingColumns=True)
 
 
 def calendar_add_columns(dim_date: DataFrame) -> DataFrame:

@@ -139,38 +139,47 @@ def sales_fact_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date dimension: distinct fact dates with year, month, weekday (Monday 0) and weekend flag; gaps kept."""
     return _dim_date(spark, base_dir)
 
 
 def build_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product dimension: every distinct SKU of the fact."""
     return dims.build_dim_product(_fact(spark, base_dir))
 
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last date of the date dimension."""
     return dims.date_bounds(_dim_date(spark, base_dir))
 
 
 def date_spine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every day from the first to the last date of the date dimension."""
     return dims.date_spine(_dim_date(spark, base_dir))
 
 
 def missing_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days inside the calendar's span without sales, oldest first."""
     return dims.missing_dates(_shared_dim_date(spark, base_dir))
 
 
 def calendar_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date dimension plus the missing days, whose attributes are left empty."""
     return dims.calendar_gap_fill(_shared_dim_date(spark, base_dir))
 
 
 def calendar_add_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date dimension with the ten extended attribute columns added, typed and empty."""
     return dims.calendar_add_columns(_dim_date(spark, base_dir))
 
 
 def calendar_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date dimension with the ten extended attributes computed; gaps kept."""
     return dims.calendar_enrich(_dim_date(spark, base_dir))
 
 
 def extend_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense calendar: every day of the span with all fourteen attributes."""
     return dims.extend_calendar(_shared_dim_date(spark, base_dir))
 
 
@@ -178,91 +187,112 @@ def extend_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net units and revenue per date with sales, in date order."""
     return kpi.kpi_daily(_fact(spark, base_dir))
 
 
 def sku_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net revenue per SKU over the whole history."""
     return kpi.sku_revenue(_fact(spark, base_dir))
 
 
 def kpi_cancel_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-SKU cancellation rates where a zero denominator gives 0 or infinity, by SKU."""
     return kpi.kpi_cancel_rate(_fact(spark, base_dir))
 
 
 def kpi_cancel_rate_nullable(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-SKU cancellation rates where a zero denominator gives NULL, highest revenue rate first."""
     return kpi.kpi_cancel_rate_nullable(_fact(spark, base_dir))
 
 
 def kpi_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly net revenue trend, oldest first."""
     return kpi.kpi_monthly(_fact(spark, base_dir))
 
 
 def kpi_monthly_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly net revenue through the date dimension, by year and month."""
     fact = _shared_fact(spark, base_dir)
     return kpi.kpi_monthly_star(fact, dims.build_dim_date(fact))
 
 
 def kpi_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten SKUs with the highest net revenue, ties broken by SKU."""
     return kpi.kpi_top_products(_fact(spark, base_dir))
 
 
 def kpi_top_products_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKUs in the top ten distinct net-revenue levels, ties kept, with their dense rank."""
     return kpi.kpi_top_products_ranked(_fact(spark, base_dir))
 
 
 def kpi_daily_zero_filled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net units and revenue for every calendar day, zero on days without sales."""
     fact = _shared_fact(spark, base_dir)
     return kpi.kpi_daily_zero_filled(fact, _calendar(fact))
 
 
 def daily_revenue_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zero-filled daily net revenue with ISO weekday number and name."""
     fact = _shared_fact(spark, base_dir)
     return kpi.daily_revenue_by_weekday(fact, _calendar(fact))
 
 
 def kpi_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, total and number of calendar days per weekday, Monday first."""
     fact = _shared_fact(spark, base_dir)
     return kpi.kpi_weekday(kpi.daily_revenue_by_weekday(fact, _calendar(fact)))
 
 
 def kpi_quarterly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net units and revenue per calendar quarter, with the days that had sales."""
     return kpi.kpi_quarterly(_fact(spark, base_dir))
 
 
 def kpi_iso_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net units and revenue per ISO-8601 week, with the week's Monday."""
     return kpi.kpi_iso_week(_fact(spark, base_dir))
 
 
 def rolling_7day_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily net revenue and its trailing seven-day sum for every calendar day."""
     fact = _shared_fact(spark, base_dir)
     return kpi.rolling_7day_revenue(fact, _calendar(fact))
 
 
 def month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly net revenue beside the previous calendar month's and the growth in percent."""
     return kpi.month_over_month_growth(_fact(spark, base_dir))
 
 
 def top_products_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, SKUs in the top ten distinct net-revenue levels, ties kept."""
     return kpi.top_products_per_month(_fact(spark, base_dir))
 
 
 def sku_first_last_sale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last sale date, selling days and net units per SKU."""
     return kpi.sku_first_last_sale(_fact(spark, base_dir))
 
 
 def approx_distinct_skus_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct SKUs sold per month (within a few percent)."""
     return kpi.approx_distinct_skus_per_month(_fact(spark, base_dir))
 
 
 def fact_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first n fact rows by sale date and SKU."""
     return kpi.fact_preview(_fact(spark, base_dir), n)
 
 
 def kpi_daily_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily net units and revenue per sales channel."""
     return kpi.kpi_daily_by_channel(_staged(spark, base_dir, REPAIR))
 
 
 def channel_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly lines, net revenue and cancelled lines per sales channel."""
     return kpi.channel_monthly_revenue(_staged(spark, base_dir, REPAIR))
 
 
@@ -285,11 +315,13 @@ def b2b_monthly_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconcile_gross_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All staged units against the fact's gross units."""
     staged = _staged(spark, base_dir, REPAIR)
     return quality.reconcile_gross_quantity(staged, build_sales_fact(staged))
 
 
 def reconcile_cancelled_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged cancelled units against the fact's cancelled units."""
     staged = _staged(spark, base_dir, REPAIR)
     return quality.reconcile_cancelled_quantity(staged, build_sales_fact(staged))
 
@@ -300,20 +332,24 @@ def _mart_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def check_key_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether any declared key occurs twice in the fact and both dimensions."""
     t = _mart_tables(spark, base_dir)
     return quality.check_key_unique({n: (df, MART_KEYS[n]) for n, df in t.items()})
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL counts of every NOT NULL column of the fact and both dimensions."""
     t = _mart_tables(spark, base_dir)
     return quality.check_not_null({n: (df, MART_NOT_NULL[n]) for n, df in t.items()})
 
 
 def check_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar rows whose stored weekday disagrees with their date."""
     return dims.check_weekday(_dim_date(spark, base_dir))
 
 
 def reconcile_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each revenue KPI's total against the fact's net revenue, to the cent."""
     fact = _shared_fact(spark, base_dir)
     dim_date = dims.build_dim_date(fact)
     calendar = dims.extend_calendar(dim_date)
@@ -331,6 +367,7 @@ def reconcile_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of both feeds, both staging tables, the fact and both dimensions."""
     m = _raw(spark, base_dir, feeds.MARKETPLACE)
     i = _raw(spark, base_dir, feeds.INTERNATIONAL)
     stg_m = stage_marketplace(m, REPAIR)
@@ -350,20 +387,24 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True NULLs and missing-value tokens per column of both raw feeds."""
     return feeds.raw_null_profile(
         {n: _raw(spark, base_dir, n) for n in (feeds.MARKETPLACE, feeds.INTERNATIONAL)}
     )
 
 
 def source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, column count and column names of every raw source."""
     return feeds.source_profile({n: _raw(spark, base_dir, n) for n in feeds.RAW_SOURCES})
 
 
 def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw marketplace status spelling with its count and both normalisations."""
     return feed_reports.status_breakdown(_raw(spark, base_dir, feeds.MARKETPLACE))
 
 
 def late_arrivals_report(spark: SparkSession, base_dir: str, max_delay_days: int = DEFAULT_MAX_DELAY_DAYS) -> DataFrame:
+    """Per feed and arrival day: lines, lines later than the allowed delay, oldest late sale date."""
     return feed_reports.late_arrivals_report(
         _raw(spark, base_dir, feeds.MARKETPLACE), _raw(spark, base_dir, feeds.INTERNATIONAL), max_delay_days
     )
@@ -373,28 +414,34 @@ def late_arrivals_report(spark: SparkSession, base_dir: str, max_delay_days: int
 
 
 def unknown_skus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold SKUs absent from the stock report and every price sheet."""
     return products.unknown_skus(
         _fact(spark, base_dir), _raw(spark, base_dir, feeds.STOCK_REPORT), _raw(spark, base_dir, feeds.SKU_PRICES)
     )
 
 
 def sku_stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock on hand beside net units sold for every stocked or sold SKU."""
     return products.sku_stock_cover(_fact(spark, base_dir), _raw(spark, base_dir, feeds.STOCK_REPORT))
 
 
 def realized_price_vs_mrp(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Realised net unit price of each SKU against its latest list price."""
     return products.realized_price_vs_mrp(_fact(spark, base_dir), _raw(spark, base_dir, feeds.SKU_PRICES))
 
 
 def price_sheet_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKUs whose list price changed between the two price sheets."""
     return products.price_sheet_changes(_raw(spark, base_dir, feeds.SKU_PRICES))
 
 
 def expense_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Petty-cash totals checked against the totals stated on the sheet."""
     return ledgers.expense_totals(_raw(spark, base_dir, feeds.EXPENSE_SHEET))
 
 
 def logistics_rate_card(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The providers' rate charts as numbers with their units, one row per charge."""
     return ledgers.logistics_rate_card(_raw(spark, base_dir, feeds.LOGISTICS_RATES))
 
 

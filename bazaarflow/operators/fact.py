@@ -16,8 +16,6 @@ DOUBLE.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,32 +60,41 @@ def fact_lines(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return line_values(staged, extra).where(F.col("sale_date").isNotNull() & F.col("sku").isNotNull())
 
 
-def aggregate_measures(lines: DataFrame, keys: tuple[str, ...] = FACT_KEYS) -> DataFrame:
-    """Gross, cancelled and net measures per key, money as DECIMAL; groups with a NULL key are dropped.
+def keyed_line_measures(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per key, over the lines that have a sale date and a SKU: line counts and exact sums.
 
-    The NULL-key groups are dropped after aggregating, through a per-group
-    flag, instead of filtering the lines first: a line filter would be
-    pushed into the scan stage and parse every raw date and SKU twice (once
-    to filter, once to group), while the few NULL-key groups cost nothing.
+    Returns ``lines, cancelled_lines, gross_quantity, cancelled_quantity,
+    gross_revenue_local, cancelled_revenue_local`` (money as DECIMAL, 0 when
+    no line has revenue); keys without any such line are dropped.
+
+    Lines without date or SKU are left out inside the aggregate and the
+    empty groups are dropped afterwards, instead of filtering the lines
+    first: a line filter would be pushed into the scan stage and parse
+    every raw date and SKU twice (once to filter, once to aggregate).
     """
     zero_money = F.lit(0).cast(MONEY)
-    cancelled = F.col("is_cancelled")
-    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    zero_units = F.lit(0).cast("bigint")
+    kept = F.col("sale_date").isNotNull() & F.col("sku").isNotNull()
+    cancelled = kept & F.col("is_cancelled")
     return (
         lines.groupBy(*keys)
         .agg(
-            F.sum("quantity").alias("gross_quantity"),
-            F.coalesce(F.sum("revenue_local"), zero_money).alias("gross_revenue_local"),
-            F.sum(F.when(cancelled, F.col("quantity")).otherwise(F.lit(0).cast("bigint"))).alias(
-                "cancelled_quantity"
-            ),
-            F.coalesce(F.sum(F.when(cancelled, F.col("revenue_local"))), zero_money).alias(
-                "cancelled_revenue_local"
-            ),
-            F.min(keyed).alias("__keyed"),
+            F.count_if(kept).alias("lines"),
+            F.count_if(cancelled).alias("cancelled_lines"),
+            F.coalesce(F.sum(F.when(kept, F.col("quantity"))), zero_units).alias("gross_quantity"),
+            F.coalesce(F.sum(F.when(cancelled, F.col("quantity"))), zero_units).alias("cancelled_quantity"),
+            F.coalesce(F.sum(F.when(kept, F.col("revenue_local"))), zero_money).alias("gross_revenue_local"),
+            F.coalesce(F.sum(F.when(cancelled, F.col("revenue_local"))), zero_money).alias("cancelled_revenue_local"),
         )
-        .where(F.col("__keyed"))
-        .drop("__keyed")
+        .where(F.col("lines") > 0)
+    )
+
+
+def aggregate_measures(lines: DataFrame, keys: tuple[str, ...] = FACT_KEYS) -> DataFrame:
+    """Gross, cancelled and net measures per key, money as DECIMAL; lines without date or SKU left out."""
+    return (
+        keyed_line_measures(lines, keys)
+        .drop("lines", "cancelled_lines")
         .withColumns(
             {
                 "net_quantity": F.col("gross_quantity") - F.col("cancelled_quantity"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import iso_dow, iso_week, iso_year, week_start, year_month
 from ..functions.numbers import MONEY, money_sum, ratio_or_infinity, ratio_or_null
-from .fact import fact_lines
+from .fact import keyed_line_measures, line_values
 
 TOP_N = 10
 
@@ -337,40 +337,23 @@ def fact_preview(fact: DataFrame, n: int = 5) -> DataFrame:
 
 def kpi_daily_by_channel(staged: DataFrame) -> DataFrame:
     """Daily net quantity and revenue per sales channel, from staged lines."""
-    lines = fact_lines(staged, extra=("channel",))
-    cancelled = F.col("is_cancelled")
-    return (
-        lines.groupBy("sale_date", "channel")
-        .agg(
-            (F.sum("quantity") - F.sum(F.when(cancelled, F.col("quantity")).otherwise(0))).cast("bigint").alias(
-                "net_quantity"
-            ),
-            (
-                F.coalesce(F.sum("revenue_local"), F.lit(0).cast(MONEY))
-                - F.coalesce(F.sum(F.when(cancelled, F.col("revenue_local"))), F.lit(0).cast(MONEY))
-            )
-            .cast("double")
-            .alias("net_revenue"),
-        )
-        .orderBy("sale_date", "channel")
-    )
+    m = keyed_line_measures(line_values(staged, extra=("channel",)), ("sale_date", "channel"))
+    return m.select(
+        "sale_date",
+        "channel",
+        (F.col("gross_quantity") - F.col("cancelled_quantity")).cast("bigint").alias("net_quantity"),
+        (F.col("gross_revenue_local") - F.col("cancelled_revenue_local")).cast("double").alias("net_revenue"),
+    ).orderBy("sale_date", "channel")
 
 
 def channel_monthly_revenue(staged: DataFrame) -> DataFrame:
     """Per month and channel: lines, net revenue and cancelled lines."""
-    lines = fact_lines(staged, extra=("channel",))
-    cancelled = F.col("is_cancelled")
-    return (
-        lines.groupBy(year_month("sale_date").alias("year_month"), "channel")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("lines"),
-            (
-                F.coalesce(F.sum("revenue_local"), F.lit(0).cast(MONEY))
-                - F.coalesce(F.sum(F.when(cancelled, F.col("revenue_local"))), F.lit(0).cast(MONEY))
-            )
-            .cast("double")
-            .alias("net_revenue"),
-            F.count_if(cancelled).cast("bigint").alias("cancelled_lines"),
-        )
-        .orderBy("year_month", "channel")
-    )
+    lines = line_values(staged, extra=("channel",)).withColumn("year_month", year_month("sale_date"))
+    m = keyed_line_measures(lines, ("year_month", "channel"))
+    return m.select(
+        "year_month",
+        "channel",
+        F.col("lines").cast("bigint").alias("lines"),
+        (F.col("gross_revenue_local") - F.col("cancelled_revenue_local")).cast("double").alias("net_revenue"),
+        F.col("cancelled_lines").cast("bigint").alias("cancelled_lines"),
+    ).orderBy("year_month", "channel")

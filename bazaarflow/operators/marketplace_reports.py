@@ -17,29 +17,24 @@ from pyspark.sql import functions as F
 from ..functions.calendar import year_month
 from ..functions.numbers import MONEY
 from ..functions.text import clean_code
-from .fact import fact_lines
+from .fact import keyed_line_measures, line_values
 from .staging import REPAIR, UNKNOWN, marketplace_columns
 
 
 def _lines_with(raw: DataFrame, attributes: dict[str, Column]) -> DataFrame:
     cols = marketplace_columns(REPAIR)
     staged = raw.select(*[c.alias(n) for n, c in cols.items()], *[c.alias(n) for n, c in attributes.items()])
-    return fact_lines(staged, extra=tuple(attributes))
+    return line_values(staged, extra=tuple(attributes))
 
 
-def _net_measures() -> list[Column]:
-    cancelled = F.col("is_cancelled")
-    zero = F.lit(0).cast(MONEY)
-    return [
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        (F.sum("quantity") - F.sum(F.when(cancelled, F.col("quantity")).otherwise(0))).cast("bigint").alias(
-            "net_quantity"
-        ),
-        (
-            F.coalesce(F.sum("revenue_local"), zero) - F.coalesce(F.sum(F.when(cancelled, F.col("revenue_local"))), zero)
-        ).alias("net_revenue_exact"),
-        F.count_if(cancelled).cast("bigint").alias("cancelled_lines"),
-    ]
+def _net_measures(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return keyed_line_measures(lines, keys).select(
+        *keys,
+        F.col("lines").cast("bigint").alias("lines"),
+        (F.col("gross_quantity") - F.col("cancelled_quantity")).cast("bigint").alias("net_quantity"),
+        (F.col("gross_revenue_local") - F.col("cancelled_revenue_local")).alias("net_revenue_exact"),
+        F.col("cancelled_lines").cast("bigint").alias("cancelled_lines"),
+    )
 
 
 def regional_revenue(marketplace: DataFrame) -> DataFrame:
@@ -50,8 +45,7 @@ def regional_revenue(marketplace: DataFrame) -> DataFrame:
     """
     lines = _lines_with(marketplace, {"ship_state": F.coalesce(clean_code("ship_state"), F.lit(UNKNOWN))})
     return (
-        lines.groupBy(year_month("sale_date").alias("year_month"), "ship_state")
-        .agg(*_net_measures())
+        _net_measures(lines.withColumn("year_month", year_month("sale_date")), ("year_month", "ship_state"))
         .select(
             "year_month",
             "ship_state",
@@ -74,8 +68,7 @@ def fulfilment_mix(marketplace: DataFrame) -> DataFrame:
         },
     )
     return (
-        lines.groupBy("fulfilment", "ship_service_level")
-        .agg(*_net_measures())
+        _net_measures(lines, ("fulfilment", "ship_service_level"))
         .select(
             "fulfilment",
             "ship_service_level",
@@ -100,13 +93,19 @@ def b2b_monthly_share(marketplace: DataFrame) -> DataFrame:
     Lines whose flag is unreadable count in the total only.
     """
     lines = _lines_with(marketplace, {"b2b": b2b_flag("b2b")})
-    cancelled = F.col("is_cancelled")
+    kept = F.col("sale_date").isNotNull() & F.col("sku").isNotNull()
     zero = F.lit(0).cast(MONEY)
-    net = F.when(~cancelled, F.col("revenue_local")).otherwise(zero)
-    agg = lines.groupBy(year_month("sale_date").alias("year_month")).agg(
-        F.count_if(F.col("b2b")).cast("bigint").alias("b2b_lines"),
-        F.coalesce(F.sum(F.when(F.col("b2b"), net)), zero).alias("b2b_exact"),
-        F.coalesce(F.sum(net), zero).alias("total_exact"),
+    net = F.when(kept & ~F.col("is_cancelled"), F.col("revenue_local"))
+    b2b = kept & F.coalesce(F.col("b2b"), F.lit(False))
+    agg = (
+        lines.groupBy(year_month("sale_date").alias("year_month"))
+        .agg(
+            F.count_if(kept).alias("__kept"),
+            F.count_if(b2b).cast("bigint").alias("b2b_lines"),
+            F.coalesce(F.sum(F.when(b2b, net)), zero).alias("b2b_exact"),
+            F.coalesce(F.sum(net), zero).alias("total_exact"),
+        )
+        .where(F.col("__kept") > 0)
     )
     return agg.select(
         "year_month",

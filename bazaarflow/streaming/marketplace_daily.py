@@ -19,22 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.numbers import MONEY
-from ..operators.fact import fact_lines
+from ..operators.fact import keyed_line_measures, line_values
 from ..operators.staging import REPAIR, stage_marketplace
 from ..plans.storage import is_directory
 
 
 def daily_net_from_lines(staged: DataFrame) -> DataFrame:
     """Per sale date: net units and exact net revenue over staged lines (as the fact would sum them)."""
-    lines = fact_lines(staged)
-    cancelled = F.col("is_cancelled")
-    zero = F.lit(0).cast(MONEY)
-    return lines.groupBy("sale_date").agg(
-        (F.sum("quantity") - F.sum(F.when(cancelled, F.col("quantity")).otherwise(0))).alias("total_net_quantity"),
-        (
-            F.coalesce(F.sum("revenue_local"), zero) - F.coalesce(F.sum(F.when(cancelled, F.col("revenue_local"))), zero)
-        ).alias("total_net_revenue"),
+    m = keyed_line_measures(line_values(staged), ("sale_date",))
+    return m.select(
+        "sale_date",
+        (F.col("gross_quantity") - F.col("cancelled_quantity")).alias("total_net_quantity"),
+        (F.col("gross_revenue_local") - F.col("cancelled_revenue_local")).alias("total_net_revenue"),
     )
 
 

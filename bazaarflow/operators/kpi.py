@@ -90,11 +90,9 @@ def kpi_cancel_rate_nullable(fact: DataFrame) -> DataFrame:
 
 
 def monthly_totals(fact: DataFrame) -> DataFrame:
-    """Exact net revenue per 'yyyy-MM' label; the fact is first reduced to one row per day."""
-    return (
-        daily_totals(fact)
-        .groupBy(year_month("sale_date").alias("year_month"))
-        .agg(F.sum("total_net_revenue").alias("total_net_revenue"))
+    """Exact net revenue per 'yyyy-MM' label (map-side partial sums, one row per month and task)."""
+    return fact.groupBy(year_month("sale_date").alias("year_month")).agg(
+        money_sum("net_revenue_local").alias("total_net_revenue")
     )
 
 
@@ -262,25 +260,24 @@ def rolling_7day_revenue(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 def month_over_month_growth(fact: DataFrame) -> DataFrame:
     """Monthly revenue with the previous calendar month's value and the growth in percent.
 
-    The previous month is found by its label, so a month without sales in
-    between gives NULL rather than an older month's value.
+    The month before is taken from the preceding row only when it is the
+    immediately preceding calendar month, so a month without sales in
+    between gives NULL rather than an older month's value.  The window runs
+    over one row per month, which is small by construction.
     """
     m = monthly_totals(fact)
+    w = Window.orderBy("year_month")
     prev_label = F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), -1), "yyyy-MM")
-    cur = m.select("year_month", "total_net_revenue", prev_label.alias("prev_month"))
-    prev = m.select(F.col("year_month").alias("prev_month"), F.col("total_net_revenue").alias("prev_net_revenue"))
+    prev = F.when(F.lag("year_month").over(w) == prev_label, F.lag("total_net_revenue").over(w))
+    total = F.col("total_net_revenue").cast("double")
     return (
-        cur.join(prev, "prev_month", "left")
-        .select(
-            "year_month",
-            F.col("total_net_revenue").cast("double").alias("total_net_revenue"),
-            F.col("prev_net_revenue").cast("double").alias("prev_net_revenue"),
+        m.select("year_month", total.alias("total_net_revenue"), prev.cast("double").alias("prev_net_revenue"))
+        .withColumn(
+            "growth_pct",
             F.when(
                 F.col("prev_net_revenue") != 0,
-                F.lit(100.0)
-                * (F.col("total_net_revenue").cast("double") - F.col("prev_net_revenue").cast("double"))
-                / F.col("prev_net_revenue").cast("double"),
-            ).alias("growth_pct"),
+                F.lit(100.0) * (F.col("total_net_revenue") - F.col("prev_net_revenue")) / F.col("prev_net_revenue"),
+            ),
         )
         .orderBy("year_month")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dimensions as dims
 from ..operators import feed_reports, kpi, ledgers, marketplace_reports, products, quality
-from ..operators.fact import build_sales_fact, deduplicate_lines
+from ..operators.fact import build_sales_fact, deduplicate_lines, line_values
 from ..operators.staging import (
     BASIC,
     REPAIR,
@@ -316,14 +316,18 @@ def b2b_monthly_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_gross_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
     """All staged units against the fact's gross units."""
-    staged = _staged(spark, base_dir, REPAIR)
-    return quality.reconcile_gross_quantity(staged, build_sales_fact(staged))
+    totals = quality.reconcile_lines(line_values(_staged(spark, base_dir, REPAIR)))
+    return totals.select("staging_total", "fact_total", (F.col("staging_total") == F.col("fact_total")).alias("is_match"))
 
 
 def reconcile_cancelled_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged cancelled units against the fact's cancelled units."""
-    staged = _staged(spark, base_dir, REPAIR)
-    return quality.reconcile_cancelled_quantity(staged, build_sales_fact(staged))
+    totals = quality.reconcile_lines(line_values(_staged(spark, base_dir, REPAIR)))
+    return totals.select(
+        F.col("staging_cancelled").alias("staging_total"),
+        F.col("fact_cancelled").alias("fact_total"),
+        (F.col("staging_cancelled") == F.col("fact_cancelled")).alias("is_match"),
+    )
 
 
 def _mart_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

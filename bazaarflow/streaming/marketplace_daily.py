@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..operators.fact import keyed_line_measures, line_values
 from ..operators.staging import REPAIR, stage_marketplace
@@ -53,6 +54,7 @@ def start_marketplace_daily(
     max_files_per_trigger: int = 16,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    schema: StructType | None = None,
 ) -> StreamingQuery:
     """Start the stream over the marketplace feed at ``feed_path``.
 
@@ -60,9 +62,10 @@ def start_marketplace_daily(
     file (then its folder is watched for files of that name).  With
     ``available_now`` the query processes everything delivered so far in
     bounded micro-batches and stops; otherwise it polls every
-    ``processing_time``.
+    ``processing_time``.  ``schema`` is the raw feed's schema; by default it
+    is read from the files already delivered.
     """
-    schema = spark.read.parquet(feed_path).schema
+    schema = schema or spark.read.parquet(feed_path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, feed_path):
         raw = reader.parquet(feed_path)

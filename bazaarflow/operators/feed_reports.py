@@ -29,7 +29,6 @@ def status_breakdown(marketplace: DataFrame) -> DataFrame:
             repair.eqNullSafe(CANCELLED).alias("cancelled_repair"),
             basic.eqNullSafe(CANCELLED).alias("cancelled_basic"),
         )
-        .orderBy(F.col("lines").desc(), "raw_status")
     )
 
 
@@ -56,5 +55,4 @@ def late_arrivals_report(marketplace: DataFrame, international: DataFrame, max_d
             F.count_if(late).cast("bigint").alias("late_lines"),
             F.min(F.when(late, F.col("sale_date"))).alias("oldest_late_sale_date"),
         )
-        .orderBy("feed", "arrival_date")
     )

@@ -179,7 +179,6 @@ def daily_revenue_by_weekday(fact: DataFrame, calendar: DataFrame) -> DataFrame:
             F.date_format("sale_date", "EEE").alias("dow_name"),
             F.col("daily_revenue").cast("double").alias("daily_revenue"),
         )
-        .orderBy("sale_date")
     )
 
 
@@ -220,7 +219,6 @@ def kpi_quarterly(fact: DataFrame) -> DataFrame:
             "total_net_revenue",
             "days_with_sales",
         )
-        .orderBy("year", "quarter")
     )
 
 
@@ -234,7 +232,6 @@ def kpi_iso_week(fact: DataFrame) -> DataFrame:
             F.sum("total_net_quantity").cast("bigint").alias("total_net_quantity"),
             F.sum("total_net_revenue").cast("double").alias("total_net_revenue"),
         )
-        .orderBy("iso_year", "iso_week")
     )
 
 
@@ -253,7 +250,6 @@ def rolling_7day_revenue(fact: DataFrame, calendar: DataFrame) -> DataFrame:
             F.col("daily_revenue").cast("double").alias("daily_net_revenue"),
             F.sum("daily_revenue").over(w).cast("double").alias("rolling_7day_net_revenue"),
         )
-        .orderBy("sale_date")
     )
 
 
@@ -279,7 +275,6 @@ def month_over_month_growth(fact: DataFrame) -> DataFrame:
                 F.lit(100.0) * (F.col("total_net_revenue") - F.col("prev_net_revenue")) / F.col("prev_net_revenue"),
             ),
         )
-        .orderBy("year_month")
     )
 
 
@@ -297,7 +292,6 @@ def top_products_per_month(fact: DataFrame, n: int = TOP_N) -> DataFrame:
         per.withColumn("rnk", F.dense_rank().over(w).cast("int"))
         .where(F.col("rnk") <= n)
         .select("year_month", "sku", F.col("month_net_revenue").cast("double").alias("month_net_revenue"), "rnk")
-        .orderBy("year_month", "rnk", "sku")
     )
 
 
@@ -321,7 +315,6 @@ def approx_distinct_skus_per_month(fact: DataFrame, rsd: float = 0.01) -> DataFr
     return (
         fact.groupBy(year_month("sale_date").alias("year_month"))
         .agg(F.approx_count_distinct("sku", rsd).cast("double").alias("approx_distinct_skus"))
-        .orderBy("year_month")
     )
 
 
@@ -340,7 +333,7 @@ def kpi_daily_by_channel(staged: DataFrame) -> DataFrame:
         "channel",
         (F.col("gross_quantity") - F.col("cancelled_quantity")).cast("bigint").alias("net_quantity"),
         (F.col("gross_revenue_local") - F.col("cancelled_revenue_local")).cast("double").alias("net_revenue"),
-    ).orderBy("sale_date", "channel")
+    )
 
 
 def channel_monthly_revenue(staged: DataFrame) -> DataFrame:
@@ -353,4 +346,4 @@ def channel_monthly_revenue(staged: DataFrame) -> DataFrame:
         F.col("lines").cast("bigint").alias("lines"),
         (F.col("gross_revenue_local") - F.col("cancelled_revenue_local")).cast("double").alias("net_revenue"),
         F.col("cancelled_lines").cast("bigint").alias("cancelled_lines"),
-    ).orderBy("year_month", "channel")
+    )

@@ -82,5 +82,4 @@ def logistics_rate_card(rates: DataFrame) -> DataFrame:
             b.alias("price_b"),
             _unit("provider_b", b).alias("unit_b"),
         )
-        .orderBy("row_no")
     )

@@ -54,7 +54,6 @@ def regional_revenue(marketplace: DataFrame) -> DataFrame:
             F.col("net_revenue_exact").cast("double").alias("net_revenue"),
             "cancelled_lines",
         )
-        .orderBy("year_month", F.col("net_revenue").desc(), "ship_state")
     )
 
 
@@ -77,7 +76,6 @@ def fulfilment_mix(marketplace: DataFrame) -> DataFrame:
             F.col("net_revenue_exact").cast("double").alias("net_revenue"),
             (F.col("cancelled_lines") / F.col("lines")).alias("cancelled_share"),
         )
-        .orderBy("fulfilment", "ship_service_level")
     )
 
 
@@ -113,4 +111,4 @@ def b2b_monthly_share(marketplace: DataFrame) -> DataFrame:
         F.col("b2b_exact").cast("double").alias("b2b_net_revenue"),
         F.col("total_exact").cast("double").alias("total_net_revenue"),
         F.try_divide(F.col("b2b_exact").cast("double"), F.col("total_exact").cast("double")).alias("b2b_share"),
-    ).orderBy("year_month")
+    )

@@ -52,7 +52,6 @@ def price_sheet_changes(prices: DataFrame) -> DataFrame:
                 F.lit(100.0) * (F.col("mrp_2024_05") - F.col("mrp_2023_03")) / F.col("mrp_2023_03"),
             ).alias("change_pct"),
         )
-        .orderBy("sku")
     )
 
 
@@ -73,7 +72,7 @@ def unknown_skus(fact: DataFrame, stock: DataFrame, prices: DataFrame) -> DataFr
         money_sum("net_revenue_local").cast("double").alias("total_net_revenue"),
         F.count(F.lit(1)).cast("bigint").alias("lines_days"),
     )
-    return per_sku.join(reference_skus(stock, prices), "sku", "left_anti").orderBy("sku")
+    return per_sku.join(reference_skus(stock, prices), "sku", "left_anti")
 
 
 def sku_stock_cover(fact: DataFrame, stock: DataFrame) -> DataFrame:
@@ -97,7 +96,6 @@ def sku_stock_cover(fact: DataFrame, stock: DataFrame) -> DataFrame:
             F.col("stock_on_hand").cast("double").alias("stock_on_hand"),
             F.coalesce("net_quantity_sold", F.lit(0).cast("bigint")).alias("net_quantity_sold"),
         )
-        .orderBy("sku")
     )
 
 
@@ -123,5 +121,4 @@ def realized_price_vs_mrp(fact: DataFrame, prices: DataFrame) -> DataFrame:
             "list_mrp",
             F.when(F.col("list_mrp") != 0, unit / F.col("list_mrp")).alias("price_ratio"),
         )
-        .orderBy("sku")
     )

@@ -140,5 +140,5 @@ def test_revenue_totals_agree_and_zero_fill(spark):
     week = kpi.kpi_weekday(kpi.daily_revenue_by_weekday(fact, cal)).collect()
     assert sum(r.num_days for r in week) == 3
     assert round(sum(r.total_revenue for r in week), 2) == 10.30
-    roll = [r.rolling_7day_net_revenue for r in kpi.rolling_7day_revenue(fact, cal).collect()]
+    roll = [r.rolling_7day_net_revenue for r in kpi.rolling_7day_revenue(fact, cal).orderBy("sale_date").collect()]
     assert [round(x, 2) for x in roll] == [10.10, 10.10, 10.30]

@@ -142,3 +142,19 @@ def test_revenue_totals_agree_and_zero_fill(spark):
     assert round(sum(r.total_revenue for r in week), 2) == 10.30
     roll = [r.rolling_7day_net_revenue for r in kpi.rolling_7day_revenue(fact, cal).orderBy("sale_date").collect()]
     assert [round(x, 2) for x in roll] == [10.10, 10.10, 10.30]
+
+
+def test_approx_distinct_skus_within_five_percent(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from bazaarflow.functions.calendar import year_month
+    from bazaarflow.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    fact = jobs.build_sales_fact_repair(spark, folder)
+    exact = {r[0]: r[1] for r in fact.groupBy(year_month("sale_date")).agg(F.countDistinct("sku")).collect()}
+    approx = {r.year_month: r.approx_distinct_skus for r in kpi.approx_distinct_skus_per_month(fact).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)

@@ -112,3 +112,48 @@ def b2b_monthly_share(marketplace: DataFrame) -> DataFrame:
         F.col("total_exact").cast("double").alias("total_net_revenue"),
         F.try_divide(F.col("b2b_exact").cast("double"), F.col("total_exact").cast("double")).alias("b2b_share"),
     )
+
+
+# Marketplace statuses of lines that went out and came back (or are on their way back).
+RETURN_STATUSES: tuple[str, ...] = (
+    "SHIPPED - RETURNED TO SELLER",
+    "SHIPPED - RETURNING TO SELLER",
+    "SHIPPED - REJECTED BY BUYER",
+)
+
+
+def returns_by_sku(marketplace: DataFrame) -> DataFrame:
+    """Per SKU: units and revenue of marketplace lines returned or rejected, beside gross units and revenue.
+
+    The fact counts such lines as sales (only cancellations are netted
+    out), so this report shows how much of each SKU's gross came back.
+    Statuses are compared after the repair normalisation; only lines with a
+    sale date and SKU count, as in the fact.
+    """
+    lines = _lines_with(marketplace, {"status_code": marketplace_columns(REPAIR)["status"]})
+    kept = F.col("sale_date").isNotNull() & F.col("sku").isNotNull()
+    returned = kept & F.col("status_code").isin(*RETURN_STATUSES)
+    zero = F.lit(0).cast(MONEY)
+    agg = (
+        lines.groupBy("sku")
+        .agg(
+            F.count_if(kept).alias("__kept"),
+            F.coalesce(F.sum(F.when(kept, F.col("quantity"))), F.lit(0)).cast("bigint").alias("gross_quantity"),
+            F.coalesce(F.sum(F.when(kept, F.col("revenue_local"))), zero).alias("gross_exact"),
+            F.count_if(returned).cast("bigint").alias("returned_lines"),
+            F.coalesce(F.sum(F.when(returned, F.col("quantity"))), F.lit(0)).cast("bigint").alias("returned_quantity"),
+            F.coalesce(F.sum(F.when(returned, F.col("revenue_local"))), zero).alias("returned_exact"),
+        )
+        .where(F.col("__kept") > 0)
+    )
+    return agg.select(
+        "sku",
+        "gross_quantity",
+        F.col("gross_exact").cast("double").alias("gross_revenue"),
+        "returned_lines",
+        "returned_quantity",
+        F.col("returned_exact").cast("double").alias("returned_revenue"),
+        F.try_divide(F.col("returned_exact").cast("double"), F.col("gross_exact").cast("double")).alias(
+            "returned_revenue_share"
+        ),
+    )

@@ -638,3 +638,18 @@ B2B_MONTHLY_SHARE_SQL = (
     )
     + ") GROUP BY 1"
 )
+RETURNS_BY_SKU_SQL = (
+    "SELECT sku, CAST(SUM(quantity) AS BIGINT) AS gross_quantity, "
+    "CAST(COALESCE(SUM(revenue_local), 0) AS DOUBLE) AS gross_revenue, "
+    "CAST(COUNT(*) FILTER (WHERE r) AS BIGINT) AS returned_lines, "
+    "CAST(COALESCE(SUM(quantity) FILTER (WHERE r), 0) AS BIGINT) AS returned_quantity, "
+    "CAST(COALESCE(SUM(revenue_local) FILTER (WHERE r), 0) AS DOUBLE) AS returned_revenue, "
+    "CASE WHEN COALESCE(SUM(revenue_local), 0) <> 0 THEN "
+    "CAST(COALESCE(SUM(revenue_local) FILTER (WHERE r), 0) AS DOUBLE) / CAST(SUM(revenue_local) AS DOUBLE) END "
+    "AS returned_revenue_share FROM ("
+    + _marketplace_lines_with(
+        f"COALESCE({_code('status')}, 'UNKNOWN') IN ('SHIPPED - RETURNED TO SELLER', "
+        "'SHIPPED - RETURNING TO SELLER', 'SHIPPED - REJECTED BY BUYER') AS r"
+    )
+    + ") GROUP BY sku"
+)

@@ -311,6 +311,11 @@ def b2b_monthly_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return marketplace_reports.b2b_monthly_share(_raw(spark, base_dir, feeds.MARKETPLACE))
 
 
+def returns_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per SKU: marketplace units and revenue returned or rejected, beside gross units and revenue."""
+    return marketplace_reports.returns_by_sku(_raw(spark, base_dir, feeds.MARKETPLACE))
+
+
 # --- checks ---------------------------------------------------------------------
 
 

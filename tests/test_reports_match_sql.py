@@ -44,6 +44,7 @@ CASES = {
     "regional_revenue": sql.REGIONAL_REVENUE_SQL,
     "fulfilment_mix": sql.FULFILMENT_MIX_SQL,
     "b2b_monthly_share": sql.B2B_MONTHLY_SHARE_SQL,
+    "returns_by_sku": sql.RETURNS_BY_SKU_SQL,
     "reconcile_gross_quantity": sql.RECONCILE_GROSS_QUANTITY_SQL,
     "reconcile_revenue_totals": sql.RECONCILE_REVENUE_TOTALS_SQL,
     "check_not_null": sql.CHECK_NOT_NULL_SQL,

@@ -318,11 +318,16 @@ def approx_distinct_skus_per_month(fact: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def fact_preview(fact: DataFrame, n: int = 5) -> DataFrame:
-    """The first n fact rows by (sale_date, sku); a per-partition top-n, not a full sort."""
+def table_preview(table: DataFrame, keys: tuple[str, ...], n: int = 5) -> DataFrame:
+    """The first n rows of a table in key order; a per-partition top-n, not a full sort."""
     if n < 1:
         raise ValueError("n must be a positive integer")
-    return fact.orderBy("sale_date", "sku").limit(n)
+    return table.orderBy(*keys).limit(n)
+
+
+def fact_preview(fact: DataFrame, n: int = 5) -> DataFrame:
+    """The first n fact rows by (sale_date, sku)."""
+    return table_preview(fact, ("sale_date", "sku"), n)
 
 
 def kpi_daily_by_channel(staged: DataFrame) -> DataFrame:

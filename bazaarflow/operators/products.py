@@ -122,3 +122,47 @@ def realized_price_vs_mrp(fact: DataFrame, prices: DataFrame) -> DataFrame:
             F.when(F.col("list_mrp") != 0, unit / F.col("list_mrp")).alias("price_ratio"),
         )
     )
+
+
+COVER_WINDOW_DAYS = 30
+
+
+def stock_days_of_cover(fact: DataFrame, stock: DataFrame, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+    """Days of cover per stocked SKU: stock on hand over the average daily net units sold before the snapshot.
+
+    For each (SKU, report_date) of the stock report, the average is net
+    units over the ``window_days`` days before report_date (the snapshot
+    day itself excluded) divided by ``window_days``; days of cover is stock
+    on hand over that average, NULL when nothing sold (or net units are not
+    positive) or the stock is unreadable.  The fact is joined on the SKU and
+    then filtered by date, so each SKU meets only its own few hundred sale
+    days: no pairs are formed beyond one SKU.
+    """
+    stocked = (
+        stock.select(
+            clean_code("sku_code").alias("sku"),
+            "report_date",
+            parse_double("stock", remove_commas=False).alias("stock"),
+        )
+        .where(F.col("sku").isNotNull())
+        .groupBy("sku", "report_date")
+        .agg(F.sum("stock").alias("stock_on_hand"))
+    )
+    sales = fact.select("sku", "sale_date", "net_quantity")
+    in_window = (F.col("sale_date") < F.col("report_date")) & (
+        F.col("sale_date") >= F.date_sub(F.col("report_date"), window_days)
+    )
+    sold = (
+        stocked.join(sales, "sku", "left")
+        .groupBy("sku", "report_date", "stock_on_hand")
+        .agg(F.coalesce(F.sum(F.when(in_window, F.col("net_quantity"))), F.lit(0)).cast("bigint").alias("units"))
+    )
+    daily = F.col("units").cast("double") / F.lit(float(window_days))
+    return sold.select(
+        "sku",
+        "report_date",
+        F.col("stock_on_hand").cast("double").alias("stock_on_hand"),
+        F.col("units").alias("net_units_window"),
+        daily.alias("avg_daily_net_units"),
+        F.when(F.col("units") > 0, F.col("stock_on_hand") / daily).alias("days_of_cover"),
+    )

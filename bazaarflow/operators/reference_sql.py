@@ -653,3 +653,15 @@ RETURNS_BY_SKU_SQL = (
     )
     + ") GROUP BY sku"
 )
+STOCK_DAYS_OF_COVER_SQL = _BASE + (
+    "SELECT s.sku, s.report_date, s.stock_on_hand, CAST(COALESCE(SUM(f.nq) FILTER (WHERE f.sale_date < s.report_date "
+    "AND f.sale_date >= s.report_date - INTERVAL 30 DAY), 0) AS BIGINT) AS net_units_window, "
+    "CAST(COALESCE(SUM(f.nq) FILTER (WHERE f.sale_date < s.report_date AND f.sale_date >= s.report_date - INTERVAL 30 DAY), 0) "
+    "AS DOUBLE) / 30.0 AS avg_daily_net_units, "
+    "CASE WHEN COALESCE(SUM(f.nq) FILTER (WHERE f.sale_date < s.report_date AND f.sale_date >= s.report_date - INTERVAL 30 DAY), 0) > 0 "
+    "THEN s.stock_on_hand / (CAST(SUM(f.nq) FILTER (WHERE f.sale_date < s.report_date AND f.sale_date >= s.report_date "
+    "- INTERVAL 30 DAY) AS DOUBLE) / 30.0) END AS days_of_cover "
+    f"FROM (SELECT {_code('sku_code')} AS sku, report_date, SUM({_number('stock', False)}) AS stock_on_hand "
+    f"FROM stock_report WHERE {_code('sku_code')} IS NOT NULL GROUP BY 1, 2) s "
+    "LEFT JOIN f ON f.sku = s.sku GROUP BY s.sku, s.report_date, s.stock_on_hand"
+)

@@ -434,6 +434,11 @@ def sku_stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
     return products.sku_stock_cover(_fact(spark, base_dir), _raw(spark, base_dir, feeds.STOCK_REPORT))
 
 
+def stock_days_of_cover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days of cover per stocked SKU from the stock snapshot and the 30 days of net sales before it."""
+    return products.stock_days_of_cover(_fact(spark, base_dir), _raw(spark, base_dir, feeds.STOCK_REPORT))
+
+
 def realized_price_vs_mrp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Realised net unit price of each SKU against its latest list price."""
     return products.realized_price_vs_mrp(_fact(spark, base_dir), _raw(spark, base_dir, feeds.SKU_PRICES))

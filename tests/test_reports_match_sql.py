@@ -55,6 +55,7 @@ CASES = {
     "late_arrivals_report": sql.LATE_ARRIVALS_14_DAYS_SQL,
     "unknown_skus": sql.UNKNOWN_SKUS_SQL,
     "sku_stock_cover": sql.SKU_STOCK_COVER_SQL,
+    "stock_days_of_cover": sql.STOCK_DAYS_OF_COVER_SQL,
     "realized_price_vs_mrp": sql.REALIZED_PRICE_VS_MRP_SQL,
     "price_sheet_changes": sql.PRICE_SHEET_CHANGES_SQL,
     "expense_totals": sql.EXPENSE_TOTALS_SQL,

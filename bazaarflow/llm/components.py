@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from bazaarflow.llm.tables import Workspace
 
 
-def star_links(buckets: DataFrame, member: str) -> DataFrame:
+def star_links(buckets: DataFrame, member: str, stars: int = 2) -> DataFrame:
     """Candidate links (a, b), a < b, of the members that share a bucket.
 
-    ``buckets`` holds (bucket, member).  A bucket of n members gives at most
-    2n links: every member is linked with the smallest and with the largest
-    one.  That covers all pairs of up to three members.  A link that is lost
-    in a larger bucket is found in another one, where other members are the
-    outermost.
+    ``buckets`` holds (bucket, member), both 64-bit numbers.  Every member is
+    linked with the same few centres, the first ones in ``stars`` different
+    orders, so a bucket of n members gives at most ``stars`` * n links.  The
+    orders (by the member's number XOR one made from the bucket's) also differ
+    from bucket to bucket: similar members that meet in several large buckets
+    are linked with several others.
     """
-    m = F.col(member)
-    ends = buckets.groupBy("bucket").agg(F.min(m).alias("low"), F.max(m).alias("high")).where("low < high")
-    joined = buckets.join(ends, "bucket")
-    pairs = F.explode(F.array(F.struct(F.col("low").alias("a"), m.alias("b")), F.struct(m.alias("a"), F.col("high").alias("b"))))
-    return joined.select(pairs.alias("link")).select("link.a", "link.b").where("a < b").distinct()
+    masks = {f"centre{i}": F.xxhash64("bucket", F.lit(i)) for i in range(stars)}
+    centres = (buckets.groupBy("bucket")
+               .agg(F.count("*").alias("members"), *[F.min(F.col(member).bitwiseXOR(mask)).alias(c) for c, mask in masks.items()])
+               .where("members > 1").select("bucket", F.array_distinct(F.array(
+                   *[F.col(c).bitwiseXOR(mask) for c, mask in masks.items()])).alias("centres")))
+    joined = buckets.join(centres, "bucket").select(F.col(member).alias("m"), F.explode("centres").alias("centre"))
+    return joined.where("m != centre").select(F.least("m", "centre").alias("a"), F.greatest("m", "centre").alias("b")).distinct()
 
 
 def connected_components(ws: Workspace, links: DataFrame, name: str = "components") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +61,22 @@ def connected_components(ws: Workspace, links: DataFrame, name: str = "component
         before = after
     nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+#: Size of the bitmap that tells most of the rows that aren't wanted.
+FILTER_BITS = 1 << 24
+
+
+def id_filter(ids: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of fixed size (2 MB) with the places of all ids set; see ``may_hold``."""
+    place = F.pmod(F.col(column), F.lit(FILTER_BITS))
+    words = ids.select(F.shiftright(place, 5).alias("word"), F.expr(f"shiftleft(1L, cast(pmod({column}, 32) as int))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 32, dtype=np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bitmap.astype(np.uint32)
+
+
+def may_hold(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """False for ids that surely aren't in the filter's set."""
+    return (bitmap[(ids % FILTER_BITS) >> 5] >> (ids % 32).astype(np.uint32)) & 1 == 1

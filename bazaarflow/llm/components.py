@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.llm.tables import Workspace
@@ -19,10 +18,12 @@ def star_links(buckets: DataFrame, member: str, stars: int = 2) -> DataFrame:
     from bucket to bucket: similar members that meet in several large buckets
     are linked with several others.
     """
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = buckets.join(shared, "bucket", "left_semi")
     masks = {f"centre{i}": F.xxhash64("bucket", F.lit(i)) for i in range(stars)}
     centres = (buckets.groupBy("bucket")
-               .agg(F.count("*").alias("members"), *[F.min(F.col(member).bitwiseXOR(mask)).alias(c) for c, mask in masks.items()])
-               .where("members > 1").select("bucket", F.array_distinct(F.array(
+               .agg(*[F.min(F.col(member).bitwiseXOR(mask)).alias(c) for c, mask in masks.items()])
+               .select("bucket", F.array_distinct(F.array(
                    *[F.col(c).bitwiseXOR(mask) for c, mask in masks.items()])).alias("centres")))
     joined = buckets.join(centres, "bucket").select(F.col(member).alias("m"), F.explode("centres").alias("centre"))
     return joined.where("m != centre").select(F.least("m", "centre").alias("a"), F.greatest("m", "centre").alias("b")).distinct()
@@ -67,16 +68,17 @@ def connected_components(ws: Workspace, links: DataFrame, name: str = "component
 FILTER_BITS = 1 << 24
 
 
-def id_filter(ids: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size (2 MB) with the places of all ids set; see ``may_hold``."""
-    place = F.pmod(F.col(column), F.lit(FILTER_BITS))
-    words = ids.select(F.shiftright(place, 5).alias("word"), F.expr(f"shiftleft(1L, cast(pmod({column}, 32) as int))").alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bitmap = np.zeros(FILTER_BITS // 32, dtype=np.int64)
-    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return bitmap.astype(np.uint32)
-
+def likely_in(column: str, ids: DataFrame) -> Column:
+    """False for rows whose 64-bit ``column`` surely isn't among ``ids`` (a table with that column).
 
-def may_hold(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """False for ids that surely aren't in the filter's set."""
-    return (bitmap[(ids % FILTER_BITS) >> 5] >> (ids % 32).astype(np.uint32)) & 1 == 1
+    The ids set bits in a bitmap of fixed size (2 MB) that goes to every task,
+    so rows are sorted out where they are read instead of being shuffled for a
+    join.  Some others pass too; the join that follows drops them.
+    """
+    place = F.pmod(F.col(column), F.lit(FILTER_BITS))
+    words = (ids.select(F.shiftright(place, 6).alias("id"), F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))").alias("bit"))
+             .groupBy("id").agg(F.bit_or("bit").alias("bits")))
+    every = ids.sparkSession.range(FILTER_BITS // 64).join(words, "id", "left")
+    ordered = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
+    bitmap = every.agg(F.transform(ordered, lambda w: w["bits"])).scalar()
+    return F.getbit(F.element_at(bitmap, (F.shiftright(place, 6) + 1).cast("int")), (place % 64).cast("int")) == 1

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.llm.components import connected_components, star_links
+from bazaarflow.llm.components import connected_components, likely_in, star_links
 from bazaarflow.llm.tables import Workspace, read_corpus
 
 SHINGLE_CHARS = 16
@@ -60,15 +60,17 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
                         "sketched")
     distinct = sketched.groupBy("line_id").agg(*[F.min(b).alias(b) for b in bands])
     buckets = distinct.select("line_id", F.explode(F.array_distinct(F.array(*bands))).alias("bucket")).where("bucket is not null")
-    candidates = ws.store(star_links(ws.store(buckets, "buckets"), "line_id", STARS), "candidates")
+    candidates = ws.store(star_links(buckets, "line_id", STARS), "candidates")
 
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = lines_of(docs).select("line_id", "line").join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
+    wanted = likely_in("line_id", candidates.select(F.explode(F.array("a", "b")).alias("line_id")))
+    texts = lines_of(docs).where(wanted).groupBy("line_id").agg(F.first("line").alias("line"))
     sets = ws.store(texts.select("line_id", F.array_distinct(shingle_hashes(F.col("line"))).alias("shingles")), "sets")
-    both, union = F.size(F.array_intersect("sa", "sb")), F.size("sa") + F.size("sb")
-    links = (candidates.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-             .select("a", "b", both.alias("shared"), union.alias("sizes"))
-             .where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * min_percent))
+    sizes = sets.select("line_id", F.size("shingles").alias("n"))
+    similar_size = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * min_percent
+    possible = candidates.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b").where(similar_size)
+    links = (possible.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
+             .select("a", "b", "na", "nb", F.size(F.array_intersect("sa", "sb")).alias("shared"))
+             .where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * min_percent))
     components = connected_components(ws, links)
 
     grouped = (sketched.select("doc_id", "line_no", "line_id").join(components, F.col("line_id") == F.col("node"), "left")

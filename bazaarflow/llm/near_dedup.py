@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.llm.components import connected_components, id_filter, may_hold, star_links
+from bazaarflow.llm.components import connected_components, likely_in, star_links
 from bazaarflow.llm.shingles import joined_words, mixed, shingle_set
 from bazaarflow.llm.tables import Workspace, read_corpus
 
@@ -89,11 +89,10 @@ def _sketches(width: int):
     return run
 
 
-def _sets(width: int, wanted: np.ndarray):
-    """(doc_id, text) -> (doc_id, shingles) of all wanted documents and perhaps some more."""
+def _sets(width: int):
+    """(doc_id, text) -> (doc_id, shingles)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(may_hold(wanted, batch.column(0).to_numpy())))
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
                 sets = [shingle_set(w, width).view(np.int64) for w in joined_words(_texts(part.column(1)))]
@@ -133,8 +132,8 @@ def link_documents(spark: SparkSession, docs: DataFrame, shingle_words: int = SH
     candidates = ws.store(candidates, "candidates")
 
     # Few documents have candidates.  A small bitmap picks them out where they are read, so no text is shuffled.
-    wanted = id_filter(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
-    sets = ws.store(texts.mapInArrow(_sets(shingle_words, wanted), "doc_id long, shingles array<long>"), "sets")
+    wanted = likely_in("doc_id", candidates.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    sets = ws.store(texts.where(wanted).mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"), "sets")
     shared = F.size(F.array_intersect("sa", "sb"))
     links = (candidates.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
              .select("a", "b", "na", "nb", shared.alias("shared"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bazaarflow.llm.tables import Workspace
 
 
-def star_links(buckets: DataFrame, member: str, stars: int = 2) -> DataFrame:
+def star_links(ws: Workspace, buckets: DataFrame, member: str, stars: int = 2) -> DataFrame:
     """Candidate links (a, b), a < b, of the members that share a bucket.
 
     ``buckets`` holds (bucket, member), both 64-bit numbers.  Every member is
@@ -19,7 +19,7 @@ def star_links(buckets: DataFrame, member: str, stars: int = 2) -> DataFrame:
     are linked with several others.
     """
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = buckets.join(shared, "bucket", "left_semi")
+    buckets = ws.store(buckets.join(shared, "bucket", "left_semi"), "shared_buckets")
     masks = {f"centre{i}": F.xxhash64("bucket", F.lit(i)) for i in range(stars)}
     centres = (buckets.groupBy("bucket")
                .agg(*[F.min(F.col(member).bitwiseXOR(mask)).alias(c) for c, mask in masks.items()])

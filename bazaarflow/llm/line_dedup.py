@@ -60,7 +60,7 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
                         "sketched")
     distinct = sketched.groupBy("line_id").agg(*[F.min(b).alias(b) for b in bands])
     buckets = distinct.select("line_id", F.explode(F.array_distinct(F.array(*bands))).alias("bucket")).where("bucket is not null")
-    candidates = ws.store(star_links(buckets, "line_id", STARS), "candidates")
+    candidates = ws.store(star_links(ws, buckets, "line_id", STARS), "candidates")
 
     wanted = likely_in("line_id", candidates.select(F.explode(F.array("a", "b")).alias("line_id")))
     texts = lines_of(docs).where(wanted).groupBy("line_id").agg(F.first("line").alias("line"))

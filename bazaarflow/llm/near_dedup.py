@@ -126,7 +126,7 @@ def link_documents(spark: SparkSession, docs: DataFrame, shingle_words: int = SH
         F.explode("bands").alias("bucket"), "doc_id")
     sizes = heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
     lower, upper = F.least("na", "nb"), F.greatest("na", "nb")
-    candidates = (star_links(buckets, "doc_id")
+    candidates = (star_links(ws, buckets, "doc_id")
                   .join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
                   .where(lower * 100 >= upper * min_percent))  # sets of other sizes can't be similar enough
     candidates = ws.store(candidates, "candidates")

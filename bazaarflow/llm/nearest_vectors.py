@@ -19,6 +19,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _same_length(batch: pa.RecordBatch, column: int):
     """Parts of a batch whose vectors have one length."""
-    lengths = pa.compute.list_value_length(batch.column(column)).to_numpy(zero_copy_only=False)
+    lengths = pc.list_value_length(batch.column(column)).to_numpy(zero_copy_only=False)
     for n in np.unique(lengths):
         yield int(n), batch.filter(pa.array(lengths == n))
 

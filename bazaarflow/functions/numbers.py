@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from .text import as_col, strip_commas
 
-NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Money is carried as exact cents.  18 digits hold amounts far beyond any
 # sales line; sums widen to 28 digits automatically.

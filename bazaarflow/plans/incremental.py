@@ -54,6 +54,10 @@ _LOG_SCHEMA = StructType(
 )
 
 
+_DELTA_SCHEMA = "sale_date date, sku string, " + ", ".join(
+    f"{m} {_STATE_MONEY if m.endswith('revenue_local') else 'bigint'}" for m in _MEASURES) + ", sale_month string"
+
+
 def _state_types(df: DataFrame) -> DataFrame:
     return df.select(
         "sale_date",
@@ -116,11 +120,14 @@ def _run_batch(spark: SparkSession, marketplace: DataFrame, international: DataF
             _state_types(delta.withColumn("sale_month", year_month("sale_date"))).write.mode("overwrite").parquet(
                 delta_path
             )
-        delta = spark.read.parquet(delta_path)
+        delta = spark.read.schema(_DELTA_SCHEMA).parquet(delta_path)
         # months touched by this batch: at most one label per calendar month
         months = [r.sale_month for r in delta.select("sale_month").distinct().collect()]
+        if not months:  # no usable line arrived: nothing to merge
+            _log_batch(spark, state, batch_id, low, high)
+            return
         fact_path = f"{state}/fact"
-        if path_exists(spark, fact_path) and months:
+        if path_exists(spark, fact_path):
             existing = _state_types(spark.read.parquet(fact_path).where(F.col("sale_month").isin(months)))
             combined = existing.unionByName(_state_types(delta))
         else:

@@ -11,6 +11,8 @@ feeds are parsed only once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from ..sources import feeds
 from ..sources.warehouse import MART_KEYS, MART_NOT_NULL
 from ..streaming.marketplace_daily import published_daily, start_marketplace_daily
 from . import incremental, publish
+from .storage import read_stored, replace_stored
 
 # Default allowed delay between sale and arrival for the late-arrivals report.
 DEFAULT_MAX_DELAY_DAYS = 14
@@ -85,6 +88,21 @@ def _calendar(fact: DataFrame) -> DataFrame:
     return dims.extend_calendar(dims.build_dim_date(fact))
 
 
+def table_folder(spark: SparkSession, base_dir: str, table: str) -> str:
+    """Where the jobs store a table built from ``base_dir``: the same place in every run."""
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{job_folder(spark, 'tables', source)}/{table}"
+
+
+def stored_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """A table as the last complete run stored it."""
+    return read_stored(spark, table_folder(spark, base_dir, table))
+
+
+def _stored(df: DataFrame, base_dir: str, table: str) -> DataFrame:
+    return replace_stored(df, table_folder(df.sparkSession, base_dir, table))
+
+
 # --- staging ------------------------------------------------------------------
 
 
@@ -94,41 +112,50 @@ def scan_marketplace_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_marketplace_repair(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Marketplace feed staged with the repair rules."""
-    return staging_table(stage_marketplace(_raw(spark, base_dir, feeds.MARKETPLACE), REPAIR))
+    """Marketplace feed staged with the repair rules. Stored, replacing the previous table."""
+    return _stored(staging_table(stage_marketplace(_raw(spark, base_dir, feeds.MARKETPLACE), REPAIR)), base_dir, "stg_marketplace")
 
 
 def stage_marketplace_basic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Marketplace feed staged with the basic rules (status case kept)."""
-    return staging_table(stage_marketplace(_raw(spark, base_dir, feeds.MARKETPLACE), BASIC))
+    """Marketplace feed staged with the basic rules (status case kept). Stored, replacing the previous table."""
+    return _stored(staging_table(stage_marketplace(_raw(spark, base_dir, feeds.MARKETPLACE), BASIC)), base_dir, "stg_marketplace_basic")
 
 
 def stage_international_repair(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wholesale export staged with field-by-field repair of shifted rows."""
-    return staging_table(stage_international(_raw(spark, base_dir, feeds.INTERNATIONAL), REPAIR))
+    """Wholesale export staged with field-by-field repair of shifted rows. Stored, replacing the previous table."""
+    return _stored(staging_table(stage_international(_raw(spark, base_dir, feeds.INTERNATIONAL), REPAIR)), base_dir, "stg_international")
 
 
 def stage_international_basic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wholesale export staged by direct column mapping."""
-    return staging_table(stage_international(_raw(spark, base_dir, feeds.INTERNATIONAL), BASIC))
+    """Wholesale export staged by direct column mapping. Stored, replacing the previous table."""
+    return _stored(staging_table(stage_international(_raw(spark, base_dir, feeds.INTERNATIONAL), BASIC)), base_dir, "stg_international_basic")
 
 
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed lines staging cannot fully use, with reasons."""
-    return _quarantine(_raw(spark, base_dir, feeds.MARKETPLACE), _raw(spark, base_dir, feeds.INTERNATIONAL))
+    """Feed lines staging cannot fully use, with reasons. Stored, replacing the previous table."""
+    return _stored(_quarantine(_raw(spark, base_dir, feeds.MARKETPLACE), _raw(spark, base_dir, feeds.INTERNATIONAL)), base_dir, "quarantined_lines")
 
 
 # --- fact and dimensions -------------------------------------------------------
 
 
 def build_sales_fact_repair(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Date-by-SKU fact from both repaired feeds."""
-    return _fact(spark, base_dir)
+    """Date-by-SKU fact from both repaired feeds. Stored with its three reports, replacing the previous tables.
+
+    The reports compare the stored fact's gross and cancelled units with the
+    staged lines and tell whether any key occurs twice.
+    """
+    fact = _stored(_fact(spark, base_dir), base_dir, "sales_fact")
+    staged = _staged(spark, base_dir)
+    _stored(quality.reconcile_gross_quantity(staged, fact), base_dir, "sales_fact_gross_quantity")
+    _stored(quality.reconcile_cancelled_quantity(staged, fact), base_dir, "sales_fact_cancelled_quantity")
+    _stored(quality.check_key_unique({"sales_fact": (fact, MART_KEYS["sales_fact"])}), base_dir, "sales_fact_keys")
+    return fact
 
 
 def build_sales_fact_basic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Date-by-SKU fact from both basically staged feeds."""
-    return build_sales_fact(_staged(spark, base_dir, BASIC))
+    """Date-by-SKU fact from both basically staged feeds. Stored, replacing the previous table."""
+    return _stored(build_sales_fact(_staged(spark, base_dir, BASIC)), base_dir, "sales_fact_basic")
 
 
 def sales_fact_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,13 +166,13 @@ def sales_fact_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Date dimension: distinct fact dates with year, month, weekday (Monday 0) and weekend flag; gaps kept."""
-    return _dim_date(spark, base_dir)
+    """Date dimension: distinct fact dates with year, month, weekday (Monday 0) and weekend flag; gaps kept. Stored, replacing the previous table."""
+    return _stored(_dim_date(spark, base_dir), base_dir, "dim_date")
 
 
 def build_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product dimension: every distinct SKU of the fact."""
-    return dims.build_dim_product(_fact(spark, base_dir))
+    """Product dimension: every distinct SKU of the fact. Stored, replacing the previous table."""
+    return _stored(dims.build_dim_product(_fact(spark, base_dir)), base_dir, "dim_product")
 
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,8 +206,8 @@ def calendar_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extend_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dense calendar: every day of the span with all fourteen attributes."""
-    return dims.extend_calendar(_shared_dim_date(spark, base_dir))
+    """Dense calendar: every day of the span with all fourteen attributes. Stored, replacing the previous table."""
+    return _stored(dims.extend_calendar(_shared_dim_date(spark, base_dir)), base_dir, "dim_date_dense")
 
 
 # --- KPIs -----------------------------------------------------------------------

@@ -104,7 +104,9 @@ def refresh_sales_mart(spark: SparkSession, marketplace: DataFrame, internationa
     kpi_counts = build_kpi_files(fact, f"{out}/kpi", skip_complete=True)
     mart = load_mart(fact, dim_date, dim_product, location=f"{out}/mart", schema=schema)
     dense = publish("dim_date_dense", lambda: extend_calendar(dim_date))
-    mart.count()  # the load and its verification are part of the run
+    lost = [r.table_name for r in mart.where(~F.col("is_match")).collect()]
+    if lost:
+        raise ValueError(f"mart load incomplete: stored row counts differ in {lost}")
     counts = _count_rows(
         {
             "stg_marketplace": stg_m,

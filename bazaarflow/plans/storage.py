@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -24,3 +27,32 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def _latest_version(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest completely written version of a stored table."""
+    fs, p = _fs_path(spark, table)
+    if not fs.exists(p):
+        return None
+    versions = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True)
+    return next((f"{table}/{v}" for v in versions if is_complete(spark, f"{table}/{v}")), None)
+
+
+def replace_stored(df: DataFrame, table: str) -> DataFrame:
+    """Write a new version of a stored table and return it as stored.
+
+    The new version counts once it is complete, so a stop half-way leaves the
+    previous one in place for readers.  Earlier versions stay on the storage,
+    which needs a retention rule for them.
+    """
+    path = f"{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_stored(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a stored table."""
+    path = _latest_version(spark, table)
+    if path is None:
+        raise FileNotFoundError(f"no complete version of {table}")
+    return spark.read.parquet(path)

@@ -25,7 +25,7 @@ def test_no_python_evaluation(spark, small_dir, job):
 
 
 def test_fact_scan_reads_only_needed_columns_and_aggregates_map_side(spark, small_dir):
-    plan = _plan(jobs.build_sales_fact_repair(spark, small_dir))
+    plan = _plan(jobs.sku_revenue(spark, small_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "marketplace_orders" in line]
     assert scans and all("ship_city" not in s and "promotion_ids" not in s for s in scans)
     assert "partial_sum" in plan

@@ -67,7 +67,8 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
     sets = ws.store(texts.select("line_id", F.array_distinct(shingle_hashes(F.col("line"))).alias("shingles")), "sets")
     sizes = sets.select("line_id", F.size("shingles").alias("n"))
     similar_size = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * min_percent
-    possible = candidates.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b").where(similar_size)
+    possible = ws.store(candidates.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b").where(similar_size), "possible")
+    sets = sets.where(likely_in("line_id", possible.select(F.explode(F.array("a", "b")).alias("line_id"))))
     links = (possible.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
              .select("a", "b", "na", "nb", F.size(F.array_intersect("sa", "sb")).alias("shared"))
              .where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * min_percent))

@@ -54,21 +54,27 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
     """
     ws = Workspace(spark, "line_dedup")
     bands = [f"band{i}" for i in range(BANDS)]
-    smallest = F.slice(F.sort_array(shingle_hashes(F.col("line"))), 1, BANDS).alias("smallest")
-    sketched = ws.store(lines_of(docs).select("doc_id", "line_no", "line_id", smallest)
-                        .select("doc_id", "line_no", "line_id", *[F.get("smallest", F.lit(i)).alias(b) for i, b in enumerate(bands)]),
+    lines = lines_of(docs).select("doc_id", "line_no", "line_id", F.xxhash64("doc_id", "line_no").alias("place"),
+                                  F.array_distinct(shingle_hashes(F.col("line"))).alias("shingles"))
+    sketched = ws.store(lines.select("doc_id", "line_no", "line_id", F.size("shingles").alias("n"),
+                                     F.slice(F.sort_array("shingles"), 1, BANDS).alias("smallest"))
+                        .select("doc_id", "line_no", "line_id", "n", *[F.get("smallest", F.lit(i)).alias(b) for i, b in enumerate(bands)]),
                         "sketched")
     distinct = sketched.groupBy("line_id").agg(*[F.min(b).alias(b) for b in bands])
     buckets = distinct.select("line_id", F.explode(F.array_distinct(F.array(*bands))).alias("bucket")).where("bucket is not null")
     candidates = ws.store(star_links(ws, buckets, "line_id", STARS), "candidates")
 
-    wanted = likely_in("line_id", candidates.select(F.explode(F.array("a", "b")).alias("line_id")))
-    texts = lines_of(docs).where(wanted).groupBy("line_id").agg(F.first("line").alias("line"))
-    sets = ws.store(texts.select("line_id", F.array_distinct(shingle_hashes(F.col("line"))).alias("shingles")), "sets")
-    sizes = sets.select("line_id", F.size("shingles").alias("n"))
+    # One place in the corpus stands for all equal lines, so their texts need no shuffle to become one.
+    met = likely_in("line_id", candidates.select(F.explode(F.array("a", "b")).alias("line_id")))
+    places = ws.store(sketched.where(met).groupBy("line_id").agg(F.min("n").alias("n"), F.min(F.xxhash64("doc_id", "line_no")).alias("place")),
+                      "places")
     similar_size = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * min_percent
-    possible = candidates.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b").where(similar_size)
-    links = (possible.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
+    possible = ws.store(candidates.join(places.toDF("a", "na", "pa"), "a").join(places.toDF("b", "nb", "pb"), "b").where(similar_size),
+                        "possible")
+
+    wanted = likely_in("place", possible.select(F.explode(F.array("pa", "pb")).alias("place")))
+    sets = lines.where(wanted).select("place", "shingles")
+    links = (possible.join(sets.toDF("pa", "sa"), "pa").join(sets.toDF("pb", "sb"), "pb")
              .select("a", "b", "na", "nb", F.size(F.array_intersect("sa", "sb")).alias("shared"))
              .where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * min_percent))
     components = connected_components(ws, links)

@@ -4,8 +4,9 @@ A line is the set of its character shingles: the stretches of a fixed number
 of characters that begin at a word.  The smallest hashes of the set are its
 MinHash signature.  Every one of them is a band of its own, so similar lines
 meet in some bucket almost surely.  The members of a bucket are linked with its
-outermost ones, links are confirmed by the exact Jaccard similarity of the
-sets, and one line of each connected group stays.
+outermost ones.  Sizes and parity bits of the sets rule out most links that
+can't be similar enough; the rest are confirmed by the exact Jaccard similarity
+of the sets, and one line of each connected group stays.
 
 Equal lines are one class from the start, and signatures are aggregated before
 the shuffle, so a line with millions of copies is no burden.
@@ -34,6 +35,22 @@ def shingle_hashes(line: Column, chars: int = SHINGLE_CHARS) -> Column:
     return F.transform(whole, lambda s: F.xxhash64(s))
 
 
+def parity_bits(half: int) -> Column:
+    """For 64 classes of hashes, whether ``shingles`` holds an odd number of each; ``half`` 0 and 1 cover different hashes.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    return F.expr(f"aggregate(shingles, 0L, (bits, s) -> bits ^ if((s & 64) = {64 * half}, shiftleft(1L, cast(s & 63 as int)), 0L))")
+
+
+def may_be_similar(min_percent: int) -> Column:
+    """False for pairs whose sizes and parities rule out the similarity; no similar pair is lost."""
+    both = F.col("na") + F.col("nb")
+    differing = F.bit_count(F.col("ea").bitwiseXOR(F.col("eb"))) + F.bit_count(F.col("oa").bitwiseXOR(F.col("ob")))
+    differing = F.greatest(differing, F.abs(F.col("na") - F.col("nb")))
+    return (both - differing) * 100 >= (both + differing) * min_percent
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, line_id): every line that isn't blank, without blanks at its ends.
 
@@ -57,8 +74,10 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
     lines = lines_of(docs).select("doc_id", "line_no", "line_id", F.xxhash64("doc_id", "line_no").alias("place"),
                                   F.array_distinct(shingle_hashes(F.col("line"))).alias("shingles"))
     sketched = ws.store(lines.select("doc_id", "line_no", "line_id", F.size("shingles").alias("n"),
+                                     parity_bits(0).alias("even"), parity_bits(1).alias("odd"),
                                      F.slice(F.sort_array("shingles"), 1, BANDS).alias("smallest"))
-                        .select("doc_id", "line_no", "line_id", "n", *[F.get("smallest", F.lit(i)).alias(b) for i, b in enumerate(bands)]),
+                        .select("doc_id", "line_no", "line_id", "n", "even", "odd",
+                                *[F.get("smallest", F.lit(i)).alias(b) for i, b in enumerate(bands)]),
                         "sketched")
     distinct = sketched.groupBy("line_id").agg(*[F.min(b).alias(b) for b in bands])
     buckets = distinct.select("line_id", F.explode(F.array_distinct(F.array(*bands))).alias("bucket")).where("bucket is not null")
@@ -66,11 +85,10 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
 
     # One place in the corpus stands for all equal lines, so their texts need no shuffle to become one.
     met = likely_in("line_id", candidates.select(F.explode(F.array("a", "b")).alias("line_id")))
-    places = ws.store(sketched.where(met).groupBy("line_id").agg(F.min("n").alias("n"), F.min(F.xxhash64("doc_id", "line_no")).alias("place")),
-                      "places")
-    similar_size = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * min_percent
-    possible = ws.store(candidates.join(places.toDF("a", "na", "pa"), "a").join(places.toDF("b", "nb", "pb"), "b").where(similar_size),
-                        "possible")
+    places = ws.store(sketched.where(met).groupBy("line_id").agg(
+        *[F.min(c).alias(c) for c in ("n", "even", "odd")], F.min(F.xxhash64("doc_id", "line_no")).alias("place")), "places")
+    possible = ws.store(candidates.join(places.toDF("a", "na", "ea", "oa", "pa"), "a").join(places.toDF("b", "nb", "eb", "ob", "pb"), "b")
+                        .where(may_be_similar(min_percent)).select("a", "b", "na", "nb", "pa", "pb"), "possible")
 
     wanted = likely_in("place", possible.select(F.explode(F.array("pa", "pb")).alias("place")))
     sets = lines.where(wanted).select("place", "shingles")

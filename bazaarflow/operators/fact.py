@@ -123,11 +123,10 @@ def build_sales_fact(staged: DataFrame) -> DataFrame:
     return publish_fact(aggregate_measures(line_values(staged)))
 
 
-def deduplicate_lines(staged: DataFrame, key: str = "line_id") -> DataFrame:
-    """Keep one staged line per exporter line number within one feed.
+def deduplicate_lines(staged: DataFrame) -> DataFrame:
+    """Keep one staged line per exporter line number within one feed; ``staged`` carries ``line_id``.
 
-    Re-delivered copies are identical rows, so any copy may stand for the
-    line.  Deduplicating the narrow staged rows (not the wide raw rows)
-    keeps the shuffle small; the key is near-unique, so it cannot skew.
+    Re-delivered copies are identical rows, so comparing whole rows gives the
+    same lines as comparing their numbers, by hash aggregates without sorting.
     """
-    return staged.dropDuplicates([key])
+    return staged.distinct()

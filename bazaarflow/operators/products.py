@@ -124,6 +124,26 @@ def realized_price_vs_mrp(fact: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def sku_margin(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """Margin per sold SKU: net revenue less net units at the transfer price of the cost sheet.
+
+    Without a readable transfer price, cost and margin are NULL, never 0.
+    ``margin_pct`` is NULL when there is no net revenue.
+    """
+    per_sku = sales.groupBy("sku").agg(
+        F.sum("net_quantity").cast("bigint").alias("net_quantity"),
+        money_sum("net_revenue_local").cast("double").alias("net_revenue"),
+    )
+    costs = sheet_prices(prices, PRICE_SHEET_2023, "transfer_price").withColumnRenamed("price", "unit_cost")
+    return (
+        per_sku.join(costs, "sku", "left")
+        .withColumn("cost", F.col("unit_cost") * F.col("net_quantity"))
+        .withColumn("margin", F.col("net_revenue") - F.col("cost"))
+        .withColumn("margin_pct", F.when(F.col("net_revenue") != 0, F.lit(100.0) * F.col("margin") / F.col("net_revenue")))
+        .select("sku", "net_quantity", "net_revenue", "unit_cost", "cost", "margin", "margin_pct")
+    )
+
+
 COVER_WINDOW_DAYS = 30
 
 
@@ -134,9 +154,8 @@ def stock_days_of_cover(fact: DataFrame, stock: DataFrame, window_days: int = CO
     units over the ``window_days`` days before report_date (the snapshot
     day itself excluded) divided by ``window_days``; days of cover is stock
     on hand over that average, NULL when nothing sold (or net units are not
-    positive) or the stock is unreadable.  The fact is joined on the SKU and
-    then filtered by date, so each SKU meets only its own few hundred sale
-    days: no pairs are formed beyond one SKU.
+    positive) or the stock is unreadable.  Only sales since the first window
+    began enter the join, and each snapshot meets only the days of its window.
     """
     stocked = (
         stock.select(
@@ -148,14 +167,15 @@ def stock_days_of_cover(fact: DataFrame, stock: DataFrame, window_days: int = CO
         .groupBy("sku", "report_date")
         .agg(F.sum("stock").alias("stock_on_hand"))
     )
-    sales = fact.select("sku", "sale_date", "net_quantity")
+    first_day = stocked.agg(F.date_sub(F.min("report_date"), window_days)).scalar()
+    sales = fact.where(F.col("sale_date") >= first_day).select(F.col("sku").alias("sold_sku"), "sale_date", "net_quantity")
     in_window = (F.col("sale_date") < F.col("report_date")) & (
         F.col("sale_date") >= F.date_sub(F.col("report_date"), window_days)
     )
     sold = (
-        stocked.join(sales, "sku", "left")
+        stocked.join(sales, (F.col("sku") == F.col("sold_sku")) & in_window, "left")
         .groupBy("sku", "report_date", "stock_on_hand")
-        .agg(F.coalesce(F.sum(F.when(in_window, F.col("net_quantity"))), F.lit(0)).cast("bigint").alias("units"))
+        .agg(F.coalesce(F.sum("net_quantity"), F.lit(0)).cast("bigint").alias("units"))
     )
     daily = F.col("units").cast("double") / F.lit(float(window_days))
     return sold.select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dimensions as dims
 from ..operators import feed_reports, kpi, ledgers, marketplace_reports, products, quality
-from ..operators.fact import build_sales_fact, deduplicate_lines, line_values
+from ..operators.fact import aggregate_measures, build_sales_fact, deduplicate_lines, line_values
 from ..operators.staging import (
     BASIC,
     REPAIR,
@@ -57,8 +57,22 @@ def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_sales_fact(_staged(spark, base_dir, REPAIR))
 
 
+def _sales_by(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
+    """The fact's measures summed per date or per SKU.
+
+    The staged lines are grouped by that key at once, so no rows are shuffled
+    by date and SKU first.
+    """
+    return aggregate_measures(line_values(_staged(spark, base_dir)), (key,))
+
+
+def _daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The measures per date, stored once for reports that read them in several branches."""
+    return _reused(spark, _sales_by(spark, base_dir, "sale_date"))
+
+
 def _dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.build_dim_date(_fact(spark, base_dir))
+    return dims.build_dim_date(_sales_by(spark, base_dir, "sale_date"))
 
 
 def _reused(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -172,7 +186,7 @@ def build_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product dimension: every distinct SKU of the fact. Stored, replacing the previous table."""
-    return _stored(dims.build_dim_product(_fact(spark, base_dir)), base_dir, "dim_product")
+    return _stored(dims.build_dim_product(_sales_by(spark, base_dir, "sku")), base_dir, "dim_product")
 
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,82 +229,82 @@ def extend_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kpi_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net units and revenue per date with sales, in date order."""
-    return kpi.kpi_daily(_fact(spark, base_dir))
+    return kpi.kpi_daily(_sales_by(spark, base_dir, "sale_date"))
 
 
 def sku_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net revenue per SKU over the whole history."""
-    return kpi.sku_revenue(_fact(spark, base_dir))
+    return kpi.sku_revenue(_sales_by(spark, base_dir, "sku"))
 
 
 def kpi_cancel_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-SKU cancellation rates where a zero denominator gives 0 or infinity, by SKU."""
-    return kpi.kpi_cancel_rate(_fact(spark, base_dir))
+    return kpi.kpi_cancel_rate(_sales_by(spark, base_dir, "sku"))
 
 
 def kpi_cancel_rate_nullable(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-SKU cancellation rates where a zero denominator gives NULL, highest revenue rate first."""
-    return kpi.kpi_cancel_rate_nullable(_fact(spark, base_dir))
+    return kpi.kpi_cancel_rate_nullable(_sales_by(spark, base_dir, "sku"))
 
 
 def kpi_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly net revenue trend, oldest first."""
-    return kpi.kpi_monthly(_fact(spark, base_dir))
+    return kpi.kpi_monthly(_sales_by(spark, base_dir, "sale_date"))
 
 
 def kpi_monthly_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly net revenue through the date dimension, by year and month."""
-    fact = _shared_fact(spark, base_dir)
-    return kpi.kpi_monthly_star(fact, dims.build_dim_date(fact))
+    daily = _daily_sales(spark, base_dir)
+    return kpi.kpi_monthly_star(daily, dims.build_dim_date(daily))
 
 
 def kpi_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten SKUs with the highest net revenue, ties broken by SKU."""
-    return kpi.kpi_top_products(_fact(spark, base_dir))
+    return kpi.kpi_top_products(_sales_by(spark, base_dir, "sku"))
 
 
 def kpi_top_products_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
     """SKUs in the top ten distinct net-revenue levels, ties kept, with their dense rank."""
-    return kpi.kpi_top_products_ranked(_fact(spark, base_dir))
+    return kpi.kpi_top_products_ranked(_sales_by(spark, base_dir, "sku"))
 
 
 def kpi_daily_zero_filled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net units and revenue for every calendar day, zero on days without sales."""
-    fact = _shared_fact(spark, base_dir)
-    return kpi.kpi_daily_zero_filled(fact, _calendar(fact))
+    daily = _daily_sales(spark, base_dir)
+    return kpi.kpi_daily_zero_filled(daily, _calendar(daily))
 
 
 def daily_revenue_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-filled daily net revenue with ISO weekday number and name."""
-    fact = _shared_fact(spark, base_dir)
-    return kpi.daily_revenue_by_weekday(fact, _calendar(fact))
+    daily = _daily_sales(spark, base_dir)
+    return kpi.daily_revenue_by_weekday(daily, _calendar(daily))
 
 
 def kpi_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, total and number of calendar days per weekday, Monday first."""
-    fact = _shared_fact(spark, base_dir)
-    return kpi.kpi_weekday(kpi.daily_revenue_by_weekday(fact, _calendar(fact)))
+    daily = _daily_sales(spark, base_dir)
+    return kpi.kpi_weekday(kpi.daily_revenue_by_weekday(daily, _calendar(daily)))
 
 
 def kpi_quarterly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net units and revenue per calendar quarter, with the days that had sales."""
-    return kpi.kpi_quarterly(_fact(spark, base_dir))
+    return kpi.kpi_quarterly(_sales_by(spark, base_dir, "sale_date"))
 
 
 def kpi_iso_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net units and revenue per ISO-8601 week, with the week's Monday."""
-    return kpi.kpi_iso_week(_fact(spark, base_dir))
+    return kpi.kpi_iso_week(_sales_by(spark, base_dir, "sale_date"))
 
 
 def rolling_7day_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily net revenue and its trailing seven-day sum for every calendar day."""
-    fact = _shared_fact(spark, base_dir)
-    return kpi.rolling_7day_revenue(fact, _calendar(fact))
+    daily = _daily_sales(spark, base_dir)
+    return kpi.rolling_7day_revenue(daily, _calendar(daily))
 
 
 def month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly net revenue beside the previous calendar month's and the growth in percent."""
-    return kpi.month_over_month_growth(_fact(spark, base_dir))
+    return kpi.month_over_month_growth(_sales_by(spark, base_dir, "sale_date"))
 
 
 def top_products_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,7 +472,7 @@ def unknown_skus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sku_stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock on hand beside net units sold for every stocked or sold SKU."""
-    return products.sku_stock_cover(_fact(spark, base_dir), _raw(spark, base_dir, feeds.STOCK_REPORT))
+    return products.sku_stock_cover(_sales_by(spark, base_dir, "sku"), _raw(spark, base_dir, feeds.STOCK_REPORT))
 
 
 def stock_days_of_cover(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -468,7 +482,12 @@ def stock_days_of_cover(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def realized_price_vs_mrp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Realised net unit price of each SKU against its latest list price."""
-    return products.realized_price_vs_mrp(_fact(spark, base_dir), _raw(spark, base_dir, feeds.SKU_PRICES))
+    return products.realized_price_vs_mrp(_sales_by(spark, base_dir, "sku"), _raw(spark, base_dir, feeds.SKU_PRICES))
+
+
+def sku_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net revenue of each SKU less the cost of the units sold, at the cost sheet's transfer prices."""
+    return products.sku_margin(_sales_by(spark, base_dir, "sku"), _raw(spark, base_dir, feeds.SKU_PRICES))
 
 
 def price_sheet_changes(spark: SparkSession, base_dir: str) -> DataFrame:

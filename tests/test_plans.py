@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -35,3 +36,14 @@ def test_top_products_is_a_bounded_top_n(spark, small_dir):
     assert "TakeOrderedAndProject" in _plan(jobs.kpi_top_products(spark, small_dir))
     ranked = _plan(jobs.kpi_top_products_ranked(spark, small_dir))
     assert "WindowGroupLimit" in ranked
+
+
+@pytest.mark.parametrize("job", ["kpi_daily", "sku_revenue", "kpi_cancel_rate", "kpi_monthly", "kpi_top_products", "date_bounds",
+                                 "sku_margin"])
+def test_reports_group_staged_lines_by_their_own_key(spark, small_dir, job):
+    plan = _plan(getattr(jobs, job)(spark, small_dir))
+    assert not re.search(r"hashpartitioning\(sale_date#\d+, sku#", plan)
+
+
+def test_repeated_lines_are_found_without_sorting(spark, small_dir):
+    assert "SortAggregate" not in _plan(jobs.sales_fact_deduplicated(spark, small_dir))

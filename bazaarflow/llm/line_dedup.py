@@ -1,7 +1,9 @@
 """Fuzzy deduplication of lines by MinHash, in SQL functions throughout.
 
-A line is the set of its character shingles: the stretches of a fixed number
-of characters that begin at a word.  The smallest hashes of the set are its
+A line is the set of its character shingles: stretches of a fixed number of
+characters, shorter at the line's end.  One begins at every word, at every few
+characters of a long word and at every character of scripts that may do without
+spaces.  The smallest hashes of the set are its
 MinHash signature.  Every one of them is a band of its own, so similar lines
 meet in some bucket almost surely.  The members of a bucket are linked with its
 outermost ones.  Sizes and parity bits of the sets rule out most links that
@@ -21,6 +23,8 @@ from bazaarflow.llm.components import connected_components, likely_in, star_link
 from bazaarflow.llm.tables import Workspace, read_corpus
 
 SHINGLE_CHARS = 16
+#: Characters from one shingle's start to the next: up to eight of a word in Latin letters, else one.
+STEP = r"[!-\x{24F}]{1,8}"
 MIN_PERCENT = 80
 #: At a similarity of 0.8 two lines share none of their 6 smallest hashes in about 1 of 15,000 cases.
 BANDS = 6
@@ -29,8 +33,8 @@ STARS = 8
 
 
 def shingle_hashes(line: Column, chars: int = SHINGLE_CHARS) -> Column:
-    """Hashes of the stretches that begin at a word; a line too short for any is its own shingle."""
-    stretches = F.regexp_extract_all(line, F.lit(rf"(?=(.{{{chars}}}))[^ ]+ *"), F.lit(1))
+    """Hashes of a line's shingles; a line shorter than a shingle is its own."""
+    stretches = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{1,{chars}}}))(?:{STEP}|.) *"), F.lit(1))
     whole = F.when(F.length(line) < chars, F.array(line)).otherwise(stretches)
     return F.transform(whole, lambda s: F.xxhash64(s))
 
@@ -62,12 +66,13 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """One row per line that isn't blank: (doc_id, line_no, keep_doc_id, keep_line_no, group_size, kept).
+    """One row per line that isn't blank: (doc_id, line_no, keep_doc_id, keep_line_no, group_size, kept, line_id).
 
     ``line_no`` counts from 0, blank lines included.  Lines are linked when the
     intersection of their shingle sets reaches ``min_percent`` of the union; of
     a connected group the first line of the smallest doc_id stays.  Null and
     empty texts have no lines.  Lines shorter than a shingle match equal ones only.
+    ``line_id`` is the line's hash.
     """
     ws = Workspace(spark, "line_dedup")
     bands = [f"band{i}" for i in range(BANDS)]
@@ -98,20 +103,27 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
     components = connected_components(ws, links)
 
     grouped = (sketched.select("doc_id", "line_no", "line_id").join(components, F.col("line_id") == F.col("node"), "left")
-               .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("component")))
+               .select("doc_id", "line_no", "line_id", F.coalesce("component", "line_id").alias("component")))
     groups = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("group_size"))
     return grouped.join(groups, "component").select(
         "doc_id", "line_no", F.col("first.doc_id").alias("keep_doc_id"), F.col("first.line_no").alias("keep_line_no"), "group_size",
-        ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.line_no") == F.col("line_no"))).alias("kept"))
+        F.col("first").eqNullSafe(F.struct("doc_id", "line_no")).alias("kept"), "line_id")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """The documents with one line of each group left; columns as given, texts may become empty."""
-    dropped = (find_repeated_lines(spark, docs, **options).where(~F.col("kept")).groupBy("doc_id")
-               .agg(F.collect_list("line_no").alias("dropped_lines")))
-    lines = F.filter(F.split(docs["text"], "\n"), lambda _, i: ~F.array_contains("dropped_lines", i))
-    text = F.when(F.col("dropped_lines").isNull(), docs["text"]).otherwise(F.array_join(lines, "\n"))
-    return docs.join(dropped, "doc_id", "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    """The documents with one line of each group left; columns as given, texts may become empty.
+
+    A line goes by its number and content, so rows that share a doc_id don't
+    lose each other's lines.  Rows without a doc_id stay as they are.
+    """
+    dropped = (find_repeated_lines(spark, docs, **options).where(~F.col("kept")).groupBy(F.col("doc_id").alias("of_doc"))
+               .agg(F.collect_set(F.struct("line_no", "line_id")).alias("gone")))
+    gone = dropped["gone"]
+    lines = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(
+        gone, F.struct(i.alias("line_no"), F.xxhash64(F.trim(line)).alias("line_id"))))
+    text = F.when(gone.isNull(), docs["text"]).otherwise(F.array_join(lines, "\n"))
+    return docs.join(dropped, docs["doc_id"] == dropped["of_doc"], "left").select(
+        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

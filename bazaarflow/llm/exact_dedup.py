@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaarflow.llm.components import likely_in
 from bazaarflow.llm.tables import Workspace, read_corpus
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -110,8 +111,8 @@ def find_copies(spark: SparkSession, docs: DataFrame, bucket_bytes: int = BUCKET
     Texts are equal when identical without white space; null counts as empty.
     Of equal texts the row with the most code points in its own text stays,
     then the one with the smallest doc_id.  ``text_sha256`` is the lower-case
-    hex digest of the compared content in UTF-8.  An empty table gives an
-    empty result.
+    hex digest of the compared content in UTF-8.  A row without a doc_id is in
+    no group and stays.  An empty table gives an empty result.
     """
     ws = Workspace(spark, "exact_dedup")
     compared = content(F.col("text"))
@@ -119,20 +120,35 @@ def find_copies(spark: SparkSession, docs: DataFrame, bucket_bytes: int = BUCKET
                                  F.octet_length(compared).cast("long").alias("content_bytes")), "marks")
     bits = bucket_bits(marks, bucket_bytes)
     points = F.coalesce(F.length("text"), F.lit(0)).cast("long")
-    partial = docs.select(compared.alias("content"), points.alias("points"), F.col("doc_id").cast("long")).mapInArrow(
+    partial = docs.where("doc_id is not null").select(compared.alias("content"), points.alias("points"), F.col("doc_id").cast("long")).mapInArrow(
         _collapse(bits, bucket_bytes), GROUPS)
     groups = (partial.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_merge, GROUPS)
               .where("group_size > 1").select("text_sha256", "keep_id", "group_size"))
-    keep = F.coalesce("keep_id", "doc_id")
+    grouped = F.col("doc_id").isNotNull() & F.col("keep_id").isNotNull()
+    keep = F.when(grouped, F.col("keep_id")).otherwise(F.col("doc_id"))
     return (marks.join(ws.store(groups, "groups"), "text_sha256", "left")
-            .select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    (keep == F.col("doc_id")).alias("kept"), "text_sha256"))
+            .select("doc_id", keep.alias("keep_id"), F.when(grouped, F.col("group_size")).otherwise(F.lit(1)).cast("long").alias("group_size"),
+                    keep.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with one of each group of exact copies left; columns as given."""
-    dropped = find_copies(spark, docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents with one of each group of exact copies left; columns as given.
+
+    Rows that repeat both doc_id and text become one row.
+    """
+    copies = find_copies(spark, docs).where("doc_id is not null")
+    row = ["doc_id", "text_sha256"]
+    dropped = copies.where(~F.col("kept")).select(*row)
+    repeated = copies.where("kept and group_size > 1").groupBy(*row).agg(F.count("*").alias("rows")).where("rows > 1").select(*row)
+
+    def matching(rows: DataFrame, which: DataFrame, how: str) -> DataFrame:
+        which = which.toDF("of_doc", "of_content")
+        same = (docs["doc_id"] == which["of_doc"]) & (F.sha2(content(docs["text"]), 256) == which["of_content"])
+        return rows.join(which, same, how)
+
+    single = matching(docs, dropped.unionByName(repeated), "left_anti")
+    once = matching(docs.where(likely_in("doc_id", repeated)), repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(once)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,7 +109,9 @@ def link_documents(spark: SparkSession, docs: DataFrame, shingle_words: int = SH
     a text without words (or null) has an empty set and no link.  Documents are
     linked when intersection / union reaches ``min_percent`` / 100.
     ``component_id`` is the smallest doc_id reachable over links, and the
-    document that bears it is kept.  An empty table gives an empty result.
+    document that bears it is kept.  Rows that share a doc_id are one document;
+    a row without a doc_id has no links and is kept.  An empty table gives an
+    empty result.
     """
     ws = Workspace(spark, "near_dedup")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -118,8 +120,8 @@ def link_documents(spark: SparkSession, docs: DataFrame, shingle_words: int = SH
 
     # Equal sets: the smallest doc_id stands for its class.
     classes = sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
-    members = ws.store(sketches.drop("bands").join(classes, "set_id", "left").select("doc_id", "n_shingles", "class_id"),
-                       "members")
+    own_class = F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id")
+    members = ws.store(sketches.drop("bands").join(classes, "set_id", "left").select("doc_id", "n_shingles", own_class), "members")
     heads = members.where("doc_id = class_id").select("doc_id", "n_shingles")
 
     buckets = sketches.join(heads.select("doc_id"), "doc_id", "left_semi").select(
@@ -142,7 +144,7 @@ def link_documents(spark: SparkSession, docs: DataFrame, shingle_words: int = SH
 
     component = F.coalesce("component", "class_id", "doc_id")
     return (members.join(components, F.col("class_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
+            .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:

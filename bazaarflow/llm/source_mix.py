@@ -30,6 +30,11 @@ TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2.0
 
 
+def row_key(docs: DataFrame) -> Column:
+    """The hash-random key of a document; rows with the same doc_id and text share it."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
@@ -65,17 +70,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                 total_share: float = TOTAL_SHARE, max_epochs: float = MAX_EPOCHS) -> DataFrame:
-    """How many words of each document the mix takes: (doc_id, size, source, source_size, target, taken).
+    """How many words of each document the mix takes: (doc_id, size, source_size, target, taken, source, key).
 
     ``size`` counts words (null text: 0).  ``taken`` counts repeats; summed
     over a source it equals the target rounded to a whole word.  The document
     at the cut gives only its first words.  A null source is a source of its
-    own.  The order depends on doc_id and text alone, so reruns agree; equal
-    rows are interchangeable.  An empty table gives an empty result.
+    own.  The order depends on ``key``, the hash of doc_id and text, so reruns
+    agree; equal rows are interchangeable.  An empty table gives an empty result.
     """
     ws = Workspace(spark, "source_mix")
-    key = F.xxhash64("doc_id", "text")
-    sized = ws.store(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")), "sized")
+    sized = ws.store(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key(docs).alias("key")), "sized")
     ranges = max(1, math.isqrt(sized.count()))
     # The key is uniform over 64 bits; its upper 32 bits give ranges of equal width.
     upper = F.shiftrightunsigned("key", 32)
@@ -97,7 +101,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...]
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     rest = budget - epochs * F.col("source_size") - F.col("range_start") - F.col("before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-    return joined.select("d.doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "d.source")
+    return joined.select("d.doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "d.source", "key")
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -109,15 +113,17 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as the mix takes it, the last copy cut where the budget ends.
 
-    Columns are those of ``docs``.  Documents of which nothing is taken are left out.
+    Columns are those of ``docs``.  Documents of which nothing is taken are left
+    out.  Rows that repeat doc_id and text share what is taken of them evenly.
     """
-    plan = mix_sources(spark, docs, **options).where("taken > 0").select("doc_id", "size", "taken")
+    plan = (mix_sources(spark, docs, **options).groupBy("key").agg(F.min("size").alias("size"), F.expr("sum(taken) div count(*)").alias("taken"))
+            .where("taken > 0"))
     numbered = plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    copies = numbered.select(F.col("doc_id").alias("mix_doc"), F.col("size").alias("mix_size"), F.least(
+    copies = numbered.select(F.col("key").alias("mix_key"), F.col("size").alias("mix_size"), F.least(
         F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).alias("mix_words"))
     cut = copies["mix_words"] < copies["mix_size"]
     text = F.when(cut, first_words(docs["text"], copies["mix_words"])).otherwise(docs["text"])
-    return docs.join(copies, docs["doc_id"] == copies["mix_doc"]).select(
+    return docs.join(copies, row_key(docs) == copies["mix_key"]).select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -229,6 +229,36 @@ def test_repeated_lines_keep_the_first(spark, documents):
     assert texts == {1: rows[1][1], 2: rows[2][1], 3: "", 4: None, 5: ""}
 
 
+def test_rows_without_or_with_repeated_ids(spark, documents):
+    """Made-up rows: two without a doc_id, a row given twice, another text under the same doc_id; columns named like the jobs' own."""
+    a, b, c = "one two three four five six seven", "eight nine ten eleven twelve", "a text that has no copy at all"
+    docs = documents([(None, a), (None, a), (1, a), (1, a), (1, c), (2, b), (0, b), (3, None)])
+    for name in ("key", "size", "taken", "bucket", "content", "of_doc", "kept", "keep_id", "gone", "line_id", "node", "a", "b"):
+        docs = docs.withColumn(name, F.lit("extra"))
+    got = collections.Counter(tuple(r)[1:] for r in exact_dedup.find_copies(spark, docs).drop("text_sha256").collect())
+    assert got == {(None, 1, True): 2, (1, 2, True): 2, (1, 1, True): 1, (0, 2, False): 1, (0, 2, True): 1, (3, 1, True): 1}
+
+    def texts(df):
+        assert df.columns == docs.columns
+        return collections.Counter((r.doc_id, r.text) for r in df.collect())
+
+    assert texts(exact_dedup.without_copies(spark, docs)) == {(None, a): 2, (1, a): 1, (1, c): 1, (0, b): 1, (3, None): 1}
+    assert texts(near_dedup.without_near_copies(spark, docs)) == {(None, a): 2, (1, a): 2, (1, c): 1, (0, b): 1, (3, None): 1}
+    assert texts(line_dedup.without_repeated_lines(spark, docs.where("doc_id is not null"))) == {
+        (1, a): 2, (1, c): 1, (2, ""): 1, (0, b): 1, (3, None): 1}
+    # One source is taken one and a half times: every text with words comes back once or twice.
+    mixed = texts(source_mix.mixed_documents(spark, docs))
+    assert {k[0] for k in mixed} == {None, 0, 1, 2} and sum(mixed.values()) <= 14
+
+
+def test_lines_that_differ_at_the_end_or_lack_spaces(spark, documents):
+    """Made-up addresses and sentences."""
+    lines = ["https://www.example.com/first", "https://www.example.com/other", "total for item number 1", "total for item number 2",
+             "今天天气很好我们一起去公园散步然后回家吃饭", "今天天气很好我们一起去公园散步但是下雨了没办法"]
+    got = line_dedup.find_repeated_lines(spark, documents(list(enumerate(lines)))).collect()
+    assert len(got) == 6 and all(r.kept and r.group_size == 1 for r in got)
+
+
 @pytest.mark.parametrize("job", [
     exact_dedup.find_copies, near_dedup.link_documents, source_mix.mix_sources, source_mix.mixed_documents, packing.pack_documents,
     line_dedup.find_repeated_lines, lambda spark, docs: language_id.identify_languages(docs)])

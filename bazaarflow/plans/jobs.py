@@ -33,7 +33,7 @@ from ..sources import feeds
 from ..sources.warehouse import MART_KEYS, MART_NOT_NULL
 from ..streaming.marketplace_daily import published_daily, start_marketplace_daily
 from . import incremental, publish
-from .storage import read_stored, replace_stored
+from .storage import names_in, read_stored, replace_stored
 
 # Default allowed delay between sale and arrival for the late-arrivals report.
 DEFAULT_MAX_DELAY_DAYS = 14
@@ -130,6 +130,28 @@ def stage_marketplace_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(staging_table(stage_marketplace(_raw(spark, base_dir, feeds.MARKETPLACE), REPAIR)), base_dir, "stg_marketplace")
 
 
+def stage_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sales feeds staged with the repair rules from the CSV exports in ``folder``.
+
+    The exports are named after the tables plus ``.csv`` and keep the reports'
+    own headers.  Each feed's staging table is stored, replacing the previous one.
+    """
+    marketplace = feeds.read_sales_export(spark, f"{folder}/{feeds.MARKETPLACE}.csv")
+    international = feeds.read_sales_export(spark, f"{folder}/{feeds.INTERNATIONAL}.csv")
+    return union_channels(
+        _stored(staging_table(stage_marketplace(marketplace, REPAIR)), folder, "stg_marketplace"),
+        _stored(staging_table(stage_international(international, REPAIR)), folder, "stg_international"),
+    )
+
+
+def profile_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, columns and column names of every CSV export in a folder, whole files or folders of parts."""
+    exports = {n: feeds.read_csv_feed(spark, f"{folder}/{n}") for n in names_in(spark, folder) if n.lower().endswith(".csv")}
+    if not exports:
+        return spark.createDataFrame([], "file string, n_rows bigint, n_cols int, columns array<string>")
+    return feeds.source_profile(exports).withColumnRenamed("source", "file").orderBy("file")
+
+
 def stage_marketplace_basic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marketplace feed staged with the basic rules (status case kept). Stored, replacing the previous table."""
     return _stored(staging_table(stage_marketplace(_raw(spark, base_dir, feeds.MARKETPLACE), BASIC)), base_dir, "stg_marketplace_basic")

@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in a folder, sorted."""
+    fs, p = _fs_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -26,6 +26,10 @@ LOGISTICS_RATES = "logistics_rates"
 RAW_SOURCES: tuple[str, ...] = (MARKETPLACE, INTERNATIONAL, SKU_PRICES, STOCK_REPORT, EXPENSE_SHEET, LOGISTICS_RATES)
 
 
+# Headers of the wholesale report that differ from the column names by more than letter case.
+EXPORT_HEADERS = {"index": "line_id", "GROSS AMT": "gross_amt"}
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -37,9 +41,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def null_missing_tokens(df: DataFrame) -> DataFrame:
     """Turn every text cell that is a missing-value token into NULL; other cells stay byte for byte."""
+
+    def cell(name: str) -> Column:  # headers of exports may hold dots
+        return F.col("`" + name.replace("`", "``") + "`")
+
     return df.select(
         *[
-            null_if_missing(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+            null_if_missing(cell(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else cell(f.name)
             for f in df.schema.fields
         ]
     )
@@ -50,21 +58,29 @@ def scan_marketplace_feed(raw: DataFrame) -> DataFrame:
     return null_missing_tokens(raw)
 
 
-def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a CSV export with a header, every column as text, quoted fields honoured.
 
     Missing-value tokens are turned into NULL, as spreadsheet readers do.
+    With ``line_breaks`` quoted cells may hold line breaks, and each file is
+    read by one task.  Turn it off for large files without such cells: they
+    are then split among many tasks.
     """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .csv(path)
     )
     return null_missing_tokens(df)
 
 
+def read_sales_export(spark: SparkSession, path: str) -> DataFrame:
+    """A sales feed's CSV export under the column names that staging uses; names match in any letter case."""
+    return read_csv_feed(spark, path).withColumnsRenamed(EXPORT_HEADERS)
+
+
 def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count, column count and column names of each raw source.
 

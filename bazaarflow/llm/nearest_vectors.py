@@ -1,14 +1,14 @@
 """Approximate nearest neighbours with a forest of hash prefixes.
 
-Each tree turns a vector into a long string of bits, the signs of its
-projections on random directions, and keeps the strings sorted.  A query
-descends to its longest matching prefix and then ascends, in every tree at the
-same pace, until a fixed number of rows around it are collected.  It does so
-for its own string and for strings in which the bits it is least sure of are
-turned, so few trees suffice.  The candidates' cosines are then computed on
-the original vectors.
-
-A sorted array is dealt into blocks by the leading bits.  A block with more
+Each tree turns a vector into a string of bits, the signs of its projections
+on random directions.  A query descends to its own string and to strings in
+which the bits it is least sure of are turned, so few trees suffice.  From
+there it ascends to shorter prefixes, in every tree at the same pace, until the
+rows that share one are enough.  How many are enough grows with the table:
+a fixed number would find fewer and fewer of the neighbours.  The candidates'
+cosines are then computed on the original vectors.
+
+A tree's rows are dealt into blocks by the leading bits.  A block with more
 rows than planned, as tight clusters give, is split further and searched in
 parts.  Equal vectors enter the index once.
 """
@@ -26,41 +26,62 @@ from pyspark.sql import functions as F
 from bazaarflow.llm.tables import Workspace, read_corpus
 
 TREES = 8
-HASH_BITS = 62
-#: Strings that a query looks up in each tree, and the rows it collects around each.
-LOOKUPS, LOOKUP_ROWS = 64, 64
-#: Uncertain bits that are turned in all combinations to get those strings.
-TURNED_BITS = 9
-BLOCK_ROWS = 4096
+#: Longest strings, and the rows that share one on average in smaller tables.
+MAX_BITS, LEAF_ROWS = 14, 8
+#: Numbers in the vectors of one block, and scores computed at a time.
+BLOCK_VALUES, BLOCK_SCORES = 1 << 21, 1 << 22
+#: Rows whose final scores are computed at a time.
+SCORED_ROWS = 1 << 14
 
-_WEIGHTS = np.left_shift(np.int64(1), np.arange(HASH_BITS - 1, -1, -1))
-_TURNS = (np.arange(1 << TURNED_BITS)[:, None] >> np.arange(TURNED_BITS) & 1).astype(np.float64)
 
+def rows_wanted(rows: int) -> int:
+    """Rows that a query collects in all trees together: 30 % of 50,000 and 16 % of a million.
 
-def _projections(vectors: np.ndarray, tree: int) -> np.ndarray:
+    That finds over 90 % of the neighbours among random vectors of 64
+    dimensions, which have no clusters that would help.
+    """
+    return math.ceil(2.6 * rows ** 0.8)
+
+
+def _projections(vectors: np.ndarray, tree: int, bits: int) -> np.ndarray:
     """The vectors on a tree's random directions, orthogonal as far as there are dimensions."""
     rng, width = np.random.default_rng((11, tree)), vectors.shape[1]
-    parts = [np.linalg.qr(rng.standard_normal((width, width)))[0] for _ in range(-(-HASH_BITS // width))]
-    return vectors @ np.hstack(parts)[:, :HASH_BITS]
+    parts = [np.linalg.qr(rng.standard_normal((width, width)))[0] for _ in range(-(-bits // width))]
+    return vectors @ np.hstack(parts)[:, :bits]
 
 
 def _strings(projected: np.ndarray) -> np.ndarray:
-    return (projected > 0) @ _WEIGHTS
+    return (projected > 0) @ (1 << np.arange(projected.shape[1] - 1, -1, -1))
+
+
+def _lookups(projected: np.ndarray, lookups: int) -> np.ndarray:
+    """The strings each query descends to: the likeliest ones for its neighbours."""
+    bits = projected.shape[1]
+    turns = np.arange(1 << bits)[:, None] >> np.arange(bits - 1, -1, -1) & 1
+    doubt = projected ** 2 @ turns.T.astype(np.float64)
+    best = np.argpartition(doubt, lookups - 1, axis=1)[:, :lookups] if lookups < 1 << bits else np.arange(1 << bits)[None]
+    return _strings(projected)[:, None] ^ best
+
 
+def _ascended(lookups: np.ndarray, held: np.ndarray, wanted: int) -> list[np.ndarray]:
+    """For each tree the strings with rows that one query collects.
 
-def _lookups(projected: np.ndarray, depth: int) -> np.ndarray:
-    """The strings each query looks up: the likeliest ones for its neighbours' first ``depth`` bits."""
-    near = np.abs(projected[:, :depth])
-    turned = np.argsort(near, axis=1)[:, :TURNED_BITS]
-    choices = _TURNS[:1 << turned.shape[1], :turned.shape[1]]
-    doubt = np.take_along_axis(near, turned, 1) ** 2 @ choices.T
-    best = np.argsort(doubt, axis=1, kind="stable")[:, :LOOKUPS]
-    turns = (choices.astype(np.int64)[best] * _WEIGHTS[turned][:, None, :]).sum(axis=2)
-    return _strings(projected)[:, None] ^ turns
+    ``lookups`` holds the strings it descends to and ``held`` the rows of every
+    string, both per tree.  Prefixes get shorter by one bit in all trees until
+    those of the lookups have ``wanted`` rows.
+    """
+    strings = np.arange(held.shape[1])
+    for up in range(held.shape[1].bit_length()):
+        near = np.zeros((len(held), held.shape[1] >> up), dtype=bool)
+        np.put_along_axis(near, lookups >> up, True, axis=1)
+        near = near[:, strings >> up] & (held > 0)
+        if held[near].sum() >= wanted:
+            break
+    return [np.flatnonzero(tree) for tree in near]
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), dtype=np.float64)
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(column)).astype(np.float64).reshape(len(column), -1)
 
 
 def _same_length(batch: pa.RecordBatch, column: int):
@@ -70,60 +91,90 @@ def _same_length(batch: pa.RecordBatch, column: int):
         yield int(n), batch.filter(pa.array(lengths == n))
 
 
-def _index_rows(block_bits: int):
-    """(class_id, embedding) -> one row per tree with the string and its block."""
+def _index_rows(bits: int):
+    """(class_id, embedding) -> one row per tree with the string."""
     def run(batches):
         for batch in batches:
             for length, part in _same_length(batch, 1):
                 vectors = _matrix(part.column(1))
                 for tree in range(TREES):
-                    strings = _strings(_projections(vectors, tree))
+                    strings = _strings(_projections(vectors, tree, bits))
                     yield pa.record_batch({
                         "length": pa.array([length] * len(strings), pa.int32()), "tree": pa.array([tree] * len(strings), pa.int32()),
-                        "block": pa.array(strings >> (HASH_BITS - block_bits)), "string": pa.array(strings),
-                        "class_id": part.column(0), "embedding": part.column(1)})
+                        "string": pa.array(strings, pa.int64()), "class_id": part.column(0), "embedding": part.column(1)})
     return run
 
 
-def _query_rows(block_bits: int, depth: int):
-    """(class_id, embedding) -> one row per tree and block that the query looks into."""
+def _query_rows(held: dict[int, np.ndarray], bits: int, block_bits: int):
+    """(class_id, embedding) -> one row per tree and block that the query looks into.
+
+    ``held`` has the rows of every string in every tree, by the vectors' length.
+    """
     def run(batches):
         for batch in batches:
-            for length, part in _same_length(batch, 1):
-                vectors = _matrix(part.column(1))
-                for tree in range(TREES):
-                    lookups = np.sort(_lookups(_projections(vectors, tree), depth), axis=1)
-                    blocks = lookups >> (HASH_BITS - block_bits)
-                    first = np.concatenate((np.ones((len(blocks), 1), bool), blocks[:, 1:] != blocks[:, :-1]), axis=1)
-                    row, at = np.nonzero(first)
-                    inside = np.split(lookups.ravel(), (row * lookups.shape[1] + at)[1:])
+            for length, whole in _same_length(batch, 1):
+                rows = int(held[length][0].sum())
+                wanted = rows_wanted(rows)
+                # With evenly filled strings, a quarter more than wanted without any ascent.
+                lookups = min(1 << bits, math.ceil(1.25 * wanted / rows * (1 << bits) / TREES))
+                for start in range(0, whole.num_rows, 128):
+                    part = whole.slice(start, 128)
+                    vectors = _matrix(part.column(1))
+                    found = np.stack([np.broadcast_to(_lookups(_projections(vectors, tree, bits), lookups), (len(vectors), lookups))
+                                      for tree in range(TREES)], axis=1)
+                    row, trees, blocks, inside = [], [], [], []
+                    for i, own in enumerate(found):
+                        for tree, strings in enumerate(_ascended(own, held[length], wanted)):
+                            block, first = np.unique(strings >> (bits - block_bits), return_index=True)
+                            row += [i] * len(block)
+                            trees += [tree] * len(block)
+                            blocks += block.tolist()
+                            inside += np.split(strings, first[1:]) if len(block) else []
                     yield pa.record_batch({
-                        "length": pa.array([length] * len(row), pa.int32()), "tree": pa.array([tree] * len(row), pa.int32()),
-                        "block": pa.array(blocks[row, at]), "lookups": pa.array(inside, pa.list_(pa.int64())),
-                        "class_id": part.column(0).take(pa.array(row)), "embedding": part.column(1).take(pa.array(row))})
+                        "length": pa.array([length] * len(row), pa.int32()), "tree": pa.array(trees, pa.int32()),
+                        "block": pa.array(blocks, pa.int64()), "strings": pa.array(inside, pa.list_(pa.int64())),
+                        "class_id": part.column(0).take(pa.array(row, pa.int64())), "embedding": part.column(1).take(pa.array(row, pa.int64()))})
     return run
 
 
 def _search(k: int):
     """The k best rows of one block for each query that looks into it."""
     def run(key, rows: pa.Table, queries: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("string", "ascending"), ("class_id", "ascending")])
-        found: list[tuple[np.ndarray, ...]] = []
+        ids, asking, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         if rows.num_rows and queries.num_rows:
-            strings, ids = rows["string"].to_numpy(), rows["class_id"].to_numpy()
-            vectors = _matrix(rows["embedding"])
-            lengths = np.sqrt((vectors * vectors).sum(axis=1))
-            around = np.arange(-LOOKUP_ROWS // 2, LOOKUP_ROWS // 2)
-            for query, lookups, vector in zip(queries["class_id"].to_pylist(), queries["lookups"].to_pylist(),
-                                              _matrix(queries["embedding"])):
-                places = np.searchsorted(strings, lookups)[:, None] + around
-                near = np.flatnonzero(np.bincount(np.clip(places, 0, len(ids) - 1).ravel(), minlength=len(ids)))
-                scores = (vectors[near] * vector).sum(axis=1) / (lengths[near] * np.sqrt((vector * vector).sum()))
-                best = np.lexsort((ids[near], -scores))[:k]
-                found.append((np.full(len(best), query), ids[near][best], scores[best]))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
-        return pa.table({"query_class": pa.array(columns[0], pa.int64()), "class_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
+            rows = rows.sort_by([("string", "ascending"), ("class_id", "ascending")])
+            ids, asking = rows["class_id"].to_numpy(), queries["class_id"].to_numpy()
+            vectors, sought = _matrix(rows["embedding"]), _matrix(queries["embedding"])
+            vectors /= np.sqrt((vectors * vectors).sum(axis=1))[:, None]
+            sought /= np.sqrt((sought * sought).sum(axis=1))[:, None]
+            strings, first = np.unique(rows["string"].to_numpy(), return_index=True)
+            ends = np.append(first[1:], len(ids))
+            # The queries in the order of the strings they look up.
+            looked = pc.list_flatten(queries["strings"]).to_numpy()
+            query = np.repeat(np.arange(len(asking)), pc.list_value_length(queries["strings"]).to_numpy())
+            order = np.argsort(looked, kind="stable")
+            looked, query = looked[order], query[order]
+            hits: list[tuple[np.ndarray, np.ndarray]] = []
+            for string, begin, end in zip(strings, first, ends):
+                low, high = np.searchsorted(looked, [string, string + 1])
+                step = max(1, BLOCK_SCORES // (end - begin))
+                for at in range(low, high, step):
+                    who = query[at:min(at + step, high)]
+                    places = np.broadcast_to(np.arange(end - begin), (len(who), end - begin))
+                    if end - begin > k:
+                        # Rows equal to ten digits go by their place, which is the order of their ids.
+                        near = np.round(sought[who] @ vectors[begin:end].T, 10) - np.arange(end - begin) * (1e-10 / (end - begin))
+                        places = np.argpartition(near, -k, axis=1)[:, -k:]
+                    hits.append((np.repeat(who, places.shape[1]), begin + places.ravel()))
+            who, place = (np.concatenate(c) for c in zip(*hits)) if hits else (np.zeros(0, np.int64),) * 2
+            scores = np.concatenate([np.zeros(0)] + [(vectors[place[i:i + SCORED_ROWS]] * sought[who[i:i + SCORED_ROWS]]).sum(axis=1)
+                                                     for i in range(0, len(who), SCORED_ROWS)])
+            best = np.lexsort((ids[place], -scores, who))
+            who, place, scores = who[best], place[best], scores[best]
+            kept = np.arange(len(who)) - np.searchsorted(who, who) < k
+            ids, asking, scores = ids[place[kept]], asking[who[kept]], scores[kept]
+        return pa.table({"query_class": pa.array(asking, pa.int64()), "class_id": pa.array(ids, pa.int64()),
+                         "score": pa.array(scores, pa.float64())})
     return run
 
 
@@ -140,7 +191,7 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, is_query: Column, k
     for.  Every other row is a candidate, whatever it is equal to.  Nearness is
     the cosine in double precision, ties go to the smaller vec_id.  Vectors that
     are null, zero or not finite take no part, and vectors of different length
-    are never near.  With no more rows than a lookup collects, all are found.
+    are never near.
     """
     ws = Workspace(spark, "nearest_vectors")
     valid = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), "embedding", is_query.alias("is_query"))
@@ -152,20 +203,24 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, is_query: Column, k
     asked = ws.store(valid.where("is_query").join(classes.select("embedding", "class_id"), "embedding")
                      .select("vec_id", "class_id"), "asked")
 
-    rows = classes.count()
-    block_bits = min(32, max(0, math.ceil(math.log2(max(1, rows) / BLOCK_ROWS))))
-    depth = min(HASH_BITS, max(1, math.ceil(math.log2(max(1, rows) / LOOKUP_ROWS))))
-    place = "length int, tree int, block long"
+    rows, width = classes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    block_rows = max(1, BLOCK_VALUES // width)
+    bits = min(MAX_BITS, max(1, math.ceil(math.log2(max(1, rows) / LEAF_ROWS))))
+    block_bits = min(bits, max(0, math.ceil(math.log2(max(1, rows) / block_rows))))
     index = classes.select("class_id", "embedding").mapInArrow(
-        _index_rows(block_bits), f"{place}, string long, class_id long, embedding array<float>")
+        _index_rows(bits), "length int, tree int, string long, class_id long, embedding array<float>")
+    counts = ws.store(index.groupBy("length", "tree", "string").agg(F.count("*").alias("rows")), "counts")
+    # At most 2 ** MAX_BITS numbers per tree, however large the table is.
+    held: dict[int, np.ndarray] = {}
+    for r in counts.toLocalIterator():
+        held.setdefault(r["length"], np.zeros((TREES, 1 << bits), dtype=np.int64))[r["tree"], r["string"]] = r["rows"]
     queries = classes.join(asked.select("class_id").distinct(), "class_id").select("class_id", "embedding").mapInArrow(
-        _query_rows(block_bits, depth), f"{place}, lookups array<long>, class_id long, embedding array<float>")
+        _query_rows(held, bits, block_bits), "length int, tree int, block long, strings array<long>, class_id long, embedding array<float>")
 
     # Blocks with more rows than planned are searched in several parts.
-    at = ["length", "tree", "block"]
-    parts = index.groupBy(*at).agg(F.ceil(F.count("*") / (2 * BLOCK_ROWS)).cast("int").alias("parts"))
-    parts = ws.store(parts, "parts")
-    index = index.join(parts, at).withColumn("part", F.pmod(F.xxhash64("class_id"), "parts").cast("int")).drop("parts")
+    at, block = ["length", "tree", "block"], F.shiftright("string", bits - block_bits)
+    parts = counts.withColumn("block", block).groupBy(*at).agg(F.ceil(F.sum("rows") / (2 * block_rows)).cast("int").alias("parts"))
+    index = index.withColumn("block", block).join(parts, at).withColumn("part", F.pmod(F.xxhash64("class_id"), "parts").cast("int")).drop("parts")
     queries = queries.join(parts, at).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     found = index.groupBy(*at, "part").cogroup(queries.groupBy(*at, "part")).applyInArrow(
         _search(k + 1), "query_class long, class_id long, score double")

@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,6 +218,19 @@ def test_nearest_vectors_reach_brute_force(spark):
     assert [i for i, _ in got[100]] == [7, 101, 102, 103, 104]
 
 
+def test_nearest_vectors_in_a_large_table(spark):
+    """Random vectors without clusters: the share found must not fall as the table grows."""
+    vectors = np.random.default_rng(4).standard_normal((200_000, 64)).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(
+        vectors.ravel(), 64).cast(pa.list_(pa.float32()))}))
+    got = collections.defaultdict(set)
+    for r in nearest_vectors.nearest_vectors(spark, table, F.col("vec_id") % 2000 == 0).collect():
+        got[r.query_id].add(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    best = np.argsort(-(unit[::2000] @ unit.T), axis=1)[:, 1:6]
+    assert sum(len(got[2000 * i] & set(b.tolist())) for i, b in enumerate(best)) >= 0.9 * 5 * 100
+
+
 def test_repeated_lines_keep_the_first(spark, documents):
     rng = random.Random(9)
     line = prose(rng, 60)

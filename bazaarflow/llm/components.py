@@ -29,6 +29,54 @@ def star_links(ws: Workspace, buckets: DataFrame, member: str, stars: int = 2) -
     return joined.where("m != centre").select(F.least("m", "centre").alias("a"), F.greatest("m", "centre").alias("b")).distinct()
 
 
+def crowded_members(ws: Workspace, member: str, components: DataFrame, stars: int = 2) -> DataFrame:
+    """(member, component) for the members of buckets in which ``star_links`` left pairs open.
+
+    These are buckets with members besides the centres that aren't all in one component yet.
+    """
+    buckets = ws.spark.read.parquet(f"{ws.folder}/shared_buckets").select("bucket", F.col(member).alias("member"))
+    placed = (buckets.join(components, F.col("member") == F.col("node"), "left")
+              .select("bucket", "member", F.coalesce("component", "member").alias("component")))
+    open_pairs = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    open_pairs = open_pairs.where((F.col("members") > stars + 1) & (F.col("low") < F.col("high")))
+    return ws.store(placed.join(open_pairs, "bucket", "left_semi").select("member", "component").distinct(), "crowded")
+
+
+def rare_shingle_links(ws: Workspace, sets: DataFrame, min_percent: int) -> DataFrame:
+    """All links (a, b) between similar sets of different components.
+
+    ``sets`` holds (member, component, shingles).  With the shingles in one
+    order, rarest first, similar sets share one among the first of both: of
+    the larger set as many as it may lack, of the smaller one fewer still.  So
+    what a whole family of sets has in common hardly ever decides who meets.
+    """
+    sets = ws.store(sets.select("member", "component", "shingles", F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set")),
+                    "crowded_sets")
+    each = sets.select("member", "component", "n", "set", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    ordered = (each.join(common, "shingle").groupBy("member", "component", "n", "set")
+               .agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("shared")))
+    # Shingles of one set alone come first; they take places but meet nobody.
+    place = F.col("i") + F.col("n") - F.col("size")
+    first = (ordered.select("member", "component", "n", "set", F.size("shared").alias("size"), F.posexplode("shared").alias("i", "s"))
+             .where(place <= F.floor(F.col("n") * (100 - min_percent) / 100))
+             .select("s.shingle", "component", F.struct(
+                 "n", "member", "set", (place <= F.floor(F.col("n") * (100 - min_percent) / (100 + min_percent))).alias("early")).alias("m")))
+    groups = ws.store(first.groupBy("shingle", "component").agg(F.collect_list("m").alias("ms")), "rare_shingles")
+    a, b = F.col("x"), F.col("y")
+    pairs = (groups.toDF("shingle", "ca", "xs").join(groups.toDF("shingle", "cb", "ys"), "shingle").where("ca < cb")
+             .select(F.explode("xs").alias("x"), "ys").select("x", F.explode("ys").alias("y"))
+             .select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y"))  # the smaller set first
+             .where(F.col("x.early") & (F.col("x.n") * 100 >= F.col("y.n") * min_percent))
+             .select(F.col("x.member").alias("a"), F.col("x.set").alias("ha"), F.col("y.member").alias("b"), F.col("y.set").alias("hb")).distinct())
+    own = sets.select("member", "set", "n", "shingles")
+    shared = F.size(F.array_intersect("sa", "sb"))
+    return ws.store(pairs.join(own.toDF("a", "ha", "na", "sa"), ["a", "ha"]).join(own.toDF("b", "hb", "nb", "sb"), ["b", "hb"])
+                    .select("a", "b", "na", "nb", shared.alias("shared"))
+                    .where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * min_percent)
+                    .select("a", "b"), "rare_links")
+
+
 def connected_components(ws: Workspace, links: DataFrame, name: str = "components") -> DataFrame:
     """The smallest member reachable from each linked one: (node, component).
 

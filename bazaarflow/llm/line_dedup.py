@@ -8,7 +8,9 @@ MinHash signature.  Every one of them is a band of its own, so similar lines
 meet in some bucket almost surely.  The members of a bucket are linked with its
 outermost ones.  Sizes and parity bits of the sets rule out most links that
 can't be similar enough; the rest are confirmed by the exact Jaccard similarity
-of the sets, and one line of each connected group stays.
+of the sets.  Lines of larger buckets that are still in different groups, such
+as those built on one template, are then compared with all that share one of
+their rarest shingles.  One line of each connected group stays.
 
 Equal lines are one class from the start, and signatures are aggregated before
 the shuffle, so a line with millions of copies is no burden.
@@ -19,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.llm.components import connected_components, likely_in, star_links
+from bazaarflow.llm.components import connected_components, crowded_members, likely_in, rare_shingle_links, star_links
 from bazaarflow.llm.tables import Workspace, read_corpus
 
 SHINGLE_CHARS = 16
@@ -28,7 +30,7 @@ STEP = r"[!-\x{24F}]{1,8}"
 MIN_PERCENT = 80
 #: At a similarity of 0.8 two lines share none of their 6 smallest hashes in about 1 of 15,000 cases.
 BANDS = 6
-#: Lines that every line of a bucket is compared with.
+#: Lines that every line of a bucket is compared with at first.
 STARS = 8
 
 
@@ -100,7 +102,12 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
     links = (possible.join(sets.toDF("pa", "sa"), "pa").join(sets.toDF("pb", "sb"), "pb")
              .select("a", "b", "na", "nb", F.size(F.array_intersect("sa", "sb")).alias("shared"))
              .where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * min_percent))
-    components = connected_components(ws, links)
+    links = ws.store(links.select("a", "b"), "star_links")
+    crowded = crowded_members(ws, "line_id", connected_components(ws, links, "stars"), STARS)
+    crowded = ws.store(crowded.join(places.select("line_id", "place"), F.col("member") == F.col("line_id"))
+                       .select("member", "component", "place"), "crowded_places")
+    open_sets = lines.where(likely_in("place", crowded)).select("place", "shingles").join(crowded, "place")
+    components = connected_components(ws, links.unionByName(rare_shingle_links(ws, open_sets, min_percent)))
 
     grouped = (sketched.select("doc_id", "line_no", "line_id").join(components, F.col("line_id") == F.col("node"), "left")
                .select("doc_id", "line_no", "line_id", F.coalesce("component", "line_id").alias("component")))

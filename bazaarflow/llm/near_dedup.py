@@ -5,7 +5,9 @@ shingles into bins and the smallest of each bin is the signature; an empty bin
 takes the value of another bin, drawn by a random order of its own (optimal
 densification), so short texts have full signatures too.  Bands of the
 signature give buckets.  Buckets give star-shaped candidate links, at most two
-for each member, and every link is confirmed on the full shingle sets.
+for each member, and every link is confirmed on the full shingle sets.  Members
+of larger buckets that the stars leave in different groups are then compared
+with all that share one of their rarest shingles.
 
 Documents with equal sets are one class from the start: a text with thousands
 of copies enters the search once.
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.llm.components import connected_components, likely_in, star_links
+from bazaarflow.llm.components import connected_components, crowded_members, likely_in, rare_shingle_links, star_links
 from bazaarflow.llm.shingles import joined_words, mixed, shingle_set
 from bazaarflow.llm.tables import Workspace, read_corpus
 
@@ -140,7 +142,11 @@ def link_documents(spark: SparkSession, docs: DataFrame, shingle_words: int = SH
     links = (candidates.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
              .select("a", "b", "na", "nb", shared.alias("shared"))
              .where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * min_percent))
-    components = connected_components(ws, links.select("a", "b"))
+    links = ws.store(links.select("a", "b"), "star_links")
+    crowded = crowded_members(ws, "doc_id", connected_components(ws, links, "stars"))
+    open_sets = texts.where(likely_in("doc_id", crowded.select(F.col("member").alias("doc_id")))).mapInArrow(
+        _sets(shingle_words), "doc_id long, shingles array<long>").join(crowded, F.col("doc_id") == F.col("member"))
+    components = connected_components(ws, links.unionByName(rare_shingle_links(ws, open_sets, min_percent)))
 
     component = F.coalesce("component", "class_id", "doc_id")
     return (members.join(components, F.col("class_id") == F.col("node"), "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 import random
 
-from bazaarflow.llm import line_dedup
+from bazaarflow.llm import line_dedup, near_dedup
 
 
 def family(rng: random.Random, pairs: int, common: int, own: int, differing: int) -> list[str]:
@@ -20,6 +20,13 @@ def family(rng: random.Random, pairs: int, common: int, own: int, differing: int
     return texts
 
 
+def test_near_copies_in_a_family_below_the_threshold(spark, documents):
+    # 203 shingles, 179 of them common to all: 0.79 similar, and 0.82 within a pair.
+    texts = family(random.Random(1), 400, 182, 24, 20)
+    got = near_dedup.link_documents(spark, documents(list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_pairs_of_lines_on_one_template(spark, documents):
     texts = family(random.Random(2), 400, 80, 20, 3)
     got = line_dedup.find_repeated_lines(spark, documents(list(enumerate(texts)))).collect()

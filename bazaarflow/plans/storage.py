@@ -62,3 +62,27 @@ def read_stored(spark: SparkSession, table: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no complete version of {table}")
     return spark.read.parquet(path)
+
+
+def replace_bucketed(df: DataFrame, table: str, name: str, key: str, buckets: int) -> DataFrame:
+    """Write a new version of a stored table in buckets of ``key`` and return it as the catalog table ``name``.
+
+    Joins and aggregates by ``key`` then read the buckets as they lie, without
+    a shuffle.  Each task writes one bucket, in one file.
+    """
+    path = f"{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .mode("overwrite").option("path", path).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
+def read_bucketed(spark: SparkSession, table: str, name: str, key: str, buckets: int) -> DataFrame:
+    """The current version of a bucketed table; a session without a metastore registers it again."""
+    path = _latest_version(spark, table)
+    if path is None:
+        raise FileNotFoundError(f"no complete version of {table}")
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+                  f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)

@@ -20,6 +20,7 @@ MARKETPLACE = "marketplace_orders"
 INTERNATIONAL = "international_orders"
 SKU_PRICES = "sku_prices"
 STOCK_REPORT = "stock_report"
+STOCK_HISTORY = "stock_history"
 EXPENSE_SHEET = "expense_sheet"
 LOGISTICS_RATES = "logistics_rates"
 

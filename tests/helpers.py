@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW_TABLES = ("marketplace_orders", "international_orders", "sku_prices", "stock_report", "expense_sheet",
-              "logistics_rates")
+              "logistics_rates", "stock_history")
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:

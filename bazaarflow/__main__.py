@@ -9,17 +9,22 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from collections.abc import Callable
 
-from .plans import jobs
+from pyspark.sql import DataFrame, SparkSession
+
+from .plans import analysis, jobs
 from .session import build_session
 from .sources.warehouse import write_csv, write_parquet
 
 
-def job_names() -> list[str]:
-    return sorted(
-        n for n, f in vars(jobs).items()
-        if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__
-    )
+def job_names() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job under its name."""
+    return {
+        n: f for module in (jobs, analysis) for n, f in sorted(vars(module).items())
+        if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == module.__name__
+        and [p for p, v in inspect.signature(f).parameters.items() if v.default is v.empty][1:] in (["base_dir"], ["folder"])
+    }
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -35,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
 
     settings = dict(kv.split("=", 1) for kv in args.conf)
     spark = build_session(master=args.master, settings=settings)
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = job_names()[args.job](spark, args.tables)
     if args.csv:
         write_csv(result, args.csv)
     if args.parquet:

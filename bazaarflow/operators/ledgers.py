@@ -23,18 +23,18 @@ def expense_totals(sheet: DataFrame) -> DataFrame:
     Ledger rows are all rows but the second header and the totals row;
     missing or unreadable amounts count as 0.  Sums are exact decimals.
     """
-    received = F.coalesce(parse_decimal("received_amount", scale=2), F.lit(0).cast("decimal(38,2)"))
-    spent = F.coalesce(parse_decimal("expense_amount", scale=2), F.lit(0).cast("decimal(38,2)"))
+    received = F.coalesce(parse_decimal("received_amount"), F.lit(0).cast("decimal(38,6)"))
+    spent = F.coalesce(parse_decimal("expense_amount"), F.lit(0).cast("decimal(38,6)"))
     is_header = F.col("received_on").eqNullSafe(LEDGER_HEADER)
     is_totals = F.col("received_on").eqNullSafe(LEDGER_TOTALS)
     ledger = ~is_header & ~is_totals
     agg = sheet.agg(
         F.sum(F.when(ledger, received)).alias("r"),
         F.sum(F.when(ledger, spent)).alias("e"),
-        F.max_by(parse_decimal("received_amount", scale=2), F.when(is_totals, F.col("row_no"))).alias("sr"),
-        F.max_by(parse_decimal("expense_amount", scale=2), F.when(is_totals, F.col("row_no"))).alias("se"),
+        F.max_by(parse_decimal("received_amount"), F.when(is_totals, F.col("row_no"))).alias("sr"),
+        F.max_by(parse_decimal("expense_amount"), F.when(is_totals, F.col("row_no"))).alias("se"),
     )
-    zero = F.lit(0).cast("decimal(38,2)")
+    zero = F.lit(0).cast("decimal(38,6)")
     r = F.coalesce("r", zero)
     e = F.coalesce("e", zero)
     return agg.select(

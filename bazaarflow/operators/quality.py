@@ -43,29 +43,6 @@ def reconcile_cancelled_quantity(staged: DataFrame, fact: DataFrame) -> DataFram
     )
 
 
-def reconcile_lines(lines: DataFrame) -> DataFrame:
-    """Both quantity reconciliations from one aggregate over staged line values.
-
-    Grouping the lines by the fact's key, NULL keys included, yields the
-    fact's rows (the groups with both keys) beside the lines the fact
-    leaves out, so staged and fact totals come from a single pass over the
-    feeds.  Returns one row: staging_total, fact_total, staging_cancelled,
-    fact_cancelled.
-    """
-    cancelled_q = F.when(F.col("is_cancelled"), F.col("quantity")).otherwise(F.lit(0).cast("bigint"))
-    groups = lines.groupBy("sale_date", "sku").agg(
-        F.sum("quantity").alias("q"), F.sum(cancelled_q).alias("c")
-    )
-    keyed = F.col("sale_date").isNotNull() & F.col("sku").isNotNull()
-    zero = F.lit(0).cast("bigint")
-    return groups.agg(
-        F.coalesce(F.sum("q"), zero).cast("bigint").alias("staging_total"),
-        F.coalesce(F.sum(F.when(keyed, F.col("q"))), zero).cast("bigint").alias("fact_total"),
-        F.coalesce(F.sum("c"), zero).cast("bigint").alias("staging_cancelled"),
-        F.coalesce(F.sum(F.when(keyed, F.col("c"))), zero).cast("bigint").alias("fact_cancelled"),
-    )
-
-
 def key_has_duplicates(df: DataFrame, keys: tuple[str, ...], table_name: str) -> DataFrame:
     """One row: whether any key value (NULLs equal) occurs on two or more rows."""
     return (

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import assortment, customers, demand, order_reports
@@ -11,7 +9,7 @@ from ..operators.fact import aggregate_measures, line_values
 from ..operators.staging import REPAIR, stage_international, stage_marketplace, union_channels
 from ..session import job_folder
 from ..sources import feeds
-from .jobs import table_folder
+from .jobs import source_id, table_folder
 from .storage import read_bucketed, replace_bucketed, replace_stored
 
 #: Files of the order fact; about one per 256 MB of it serves well.
@@ -35,7 +33,7 @@ def _written_once(df: DataFrame) -> DataFrame:
 
 
 def _order_table(base_dir: str) -> str:
-    return f"order_fact_{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return f"order_fact_{source_id(base_dir)}"
 
 
 def build_order_fact(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ feeds are parsed only once.
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from ..sources import feeds
 from ..sources.warehouse import MART_KEYS, MART_NOT_NULL
 from ..streaming.marketplace_daily import published_daily, start_marketplace_daily
 from . import incremental, publish
-from .storage import names_in, read_stored, replace_stored
+from .storage import content_stamp, is_complete, names_in, path_exists, read_stored, replace_stored
 
 # Default allowed delay between sale and arrival for the late-arrivals report.
 DEFAULT_MAX_DELAY_DAYS = 14
@@ -102,10 +103,14 @@ def _calendar(fact: DataFrame) -> DataFrame:
     return dims.extend_calendar(dims.build_dim_date(fact))
 
 
+def source_id(base_dir: str) -> str:
+    """A short name for a folder of tables, for places that every run finds again."""
+    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def table_folder(spark: SparkSession, base_dir: str, table: str) -> str:
     """Where the jobs store a table built from ``base_dir``: the same place in every run."""
-    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{job_folder(spark, 'tables', source)}/{table}"
+    return f"{job_folder(spark, 'tables', source_id(base_dir))}/{table}"
 
 
 def stored_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -130,26 +135,29 @@ def stage_marketplace_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(staging_table(stage_marketplace(_raw(spark, base_dir, feeds.MARKETPLACE), REPAIR)), base_dir, "stg_marketplace")
 
 
-def stage_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+def stage_csv_exports(spark: SparkSession, folder: str, line_breaks: bool = True) -> DataFrame:
     """Both sales feeds staged with the repair rules from the CSV exports in ``folder``.
 
     The exports are named after the tables plus ``.csv`` and keep the reports'
     own headers.  Each feed's staging table is stored, replacing the previous one.
+    Without ``line_breaks`` in cells, large files are split among many tasks.
     """
-    marketplace = feeds.read_sales_export(spark, f"{folder}/{feeds.MARKETPLACE}.csv")
-    international = feeds.read_sales_export(spark, f"{folder}/{feeds.INTERNATIONAL}.csv")
+    marketplace = feeds.read_sales_export(spark, f"{folder}/{feeds.MARKETPLACE}.csv", line_breaks)
+    international = feeds.read_sales_export(spark, f"{folder}/{feeds.INTERNATIONAL}.csv", line_breaks)
     return union_channels(
         _stored(staging_table(stage_marketplace(marketplace, REPAIR)), folder, "stg_marketplace"),
         _stored(staging_table(stage_international(international, REPAIR)), folder, "stg_international"),
     )
 
 
-def profile_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, columns and column names of every CSV export in a folder, whole files or folders of parts."""
-    exports = {n: feeds.read_csv_feed(spark, f"{folder}/{n}") for n in names_in(spark, folder) if n.lower().endswith(".csv")}
+def profile_csv_folder(spark: SparkSession, folder: str, line_breaks: bool = True) -> DataFrame:
+    """Rows, columns and column names, as written, of every CSV export in a folder, whole files or folders of parts."""
+    names = [n for n in names_in(spark, folder) if n.lower().endswith(".csv")]
+    exports = {n: feeds.read_csv_feed(spark, f"{folder}/{n}", line_breaks) for n in names}
     if not exports:
         return spark.createDataFrame([], "file string, n_rows bigint, n_cols int, columns array<string>")
-    return feeds.source_profile(exports).withColumnRenamed("source", "file").orderBy("file")
+    headers = {n: feeds.csv_header(spark, f"{folder}/{n}") for n in names}
+    return feeds.source_profile(exports, headers).withColumnRenamed("source", "file").orderBy("file")
 
 
 def stage_marketplace_basic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,20 +390,22 @@ def returns_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- checks ---------------------------------------------------------------------
 
 
+def _last_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales fact as stored, built first if no run has done so yet."""
+    try:
+        return stored_table(spark, base_dir, "sales_fact")
+    except FileNotFoundError:
+        return _stored(_fact(spark, base_dir), base_dir, "sales_fact")
+
+
 def reconcile_gross_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All staged units against the fact's gross units."""
-    totals = quality.reconcile_lines(line_values(_staged(spark, base_dir, REPAIR)))
-    return totals.select("staging_total", "fact_total", (F.col("staging_total") == F.col("fact_total")).alias("is_match"))
+    """All staged units against the stored fact's gross units."""
+    return quality.reconcile_gross_quantity(_staged(spark, base_dir), _last_fact(spark, base_dir))
 
 
 def reconcile_cancelled_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged cancelled units against the fact's cancelled units."""
-    totals = quality.reconcile_lines(line_values(_staged(spark, base_dir, REPAIR)))
-    return totals.select(
-        F.col("staging_cancelled").alias("staging_total"),
-        F.col("fact_cancelled").alias("fact_total"),
-        (F.col("staging_cancelled") == F.col("fact_cancelled")).alias("is_match"),
-    )
+    """Staged cancelled units against the stored fact's cancelled units."""
+    return quality.reconcile_cancelled_quantity(_staged(spark, base_dir), _last_fact(spark, base_dir))
 
 
 def _mart_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -530,37 +540,52 @@ def logistics_rate_card(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- publishing, incremental and streaming jobs -------------------------------------
 
 
-def build_kpi_files(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Write the four KPI CSV outputs below a fresh job folder; rows written per KPI."""
-    out = job_folder(spark, "kpi_files", run_id)
-    return publish.build_kpi_files(_shared_fact(spark, base_dir), out)
+def _kpi_folder(spark: SparkSession, base_dir: str) -> str:
+    return job_folder(spark, "kpi_files", source_id(base_dir))
 
 
-def load_mart(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Build the fact and dimensions, write the fact once, and load the three mart tables."""
-    out = job_folder(spark, "load_mart", run_id)
-    fact_path = f"{out}/sales_fact"
-    _fact(spark, base_dir).write.mode("overwrite").parquet(fact_path)
-    fact = spark.read.parquet(fact_path)
-    return publish.load_mart(fact, dims.build_dim_date(fact), dims.build_dim_product(fact), location=f"{out}/mart")
+def _mart_folder(spark: SparkSession) -> str:
+    """The one place of the mart's files: a new session without a metastore finds them there."""
+    return job_folder(spark, "mart", "tables")
 
 
-def refresh_sales_mart(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Full refresh into a job folder; pass the run_id of a stopped run to resume it."""
-    out = job_folder(spark, "refresh", run_id)
-    return publish.refresh_sales_mart(
-        spark, _raw(spark, base_dir, feeds.MARKETPLACE), _raw(spark, base_dir, feeds.INTERNATIONAL), out
-    )
+def build_kpi_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the four KPI CSV outputs, replacing those of earlier runs; rows written per KPI."""
+    return publish.build_kpi_files(_shared_fact(spark, base_dir), _kpi_folder(spark, base_dir))
+
+
+def load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the fact and dimensions and replace the contents of the three mart tables."""
+    fact = _shared_fact(spark, base_dir)
+    return publish.load_mart(fact, dims.build_dim_date(fact), dims.build_dim_product(fact), location=_mart_folder(spark))
+
+
+def refresh_sales_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full refresh of staging, fact, dimensions, KPI files, mart and calendar; rows per output.
+
+    A run that was stopped goes on where it was, unless the feeds have changed
+    since.  Each run has a folder of its own, whose report is written last.
+    """
+    runs = job_folder(spark, "refresh", source_id(base_dir))
+    stamp = content_stamp(spark, [feeds.table_path(base_dir, n) for n in (feeds.MARKETPLACE, feeds.INTERNATIONAL)])
+    last = names_in(spark, runs)[-1] if path_exists(spark, runs) else ""
+    stopped = last.endswith(stamp) and not is_complete(spark, f"{runs}/{last}/report")
+    out = f"{runs}/{last if stopped else f'{time.time_ns():020d}-{stamp}'}"
+    report = publish.refresh_sales_mart(
+        spark, _raw(spark, base_dir, feeds.MARKETPLACE), _raw(spark, base_dir, feeds.INTERNATIONAL), out,
+        kpi_dir=_kpi_folder(spark, base_dir), mart_dir=_mart_folder(spark))
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.schema(report.schema).parquet(f"{out}/report")
 
 
-def incremental_fact_upsert(spark: SparkSession, base_dir: str, batches: int = 3, run_id: str | None = None) -> DataFrame:
-    """Merge both feeds into a stored fact in arrival-ordered batches; return the stored fact.
+def incremental_fact_upsert(spark: SparkSession, base_dir: str, batches: int = 3) -> DataFrame:
+    """Merge lines that arrived since the last run into the stored fact, in arrival-ordered batches; return that fact.
 
     The batch cut-offs are arrival-time quantiles, so each merge takes a
     comparable share of lines and later batches carry late lines into old
     months.
     """
-    state = job_folder(spark, "incremental_fact", run_id)
+    state = job_folder(spark, "incremental_fact", source_id(base_dir))
     m = _raw(spark, base_dir, feeds.MARKETPLACE)
     i = _raw(spark, base_dir, feeds.INTERNATIONAL)
     arrivals = m.select("ingested_at").unionByName(i.select("ingested_at"))
@@ -575,9 +600,9 @@ def incremental_fact_upsert(spark: SparkSession, base_dir: str, batches: int = 3
     return incremental.stored_fact(spark, state)
 
 
-def stream_marketplace_daily(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Run the daily marketplace stream over the delivered feed until caught up; return the published table."""
-    out = job_folder(spark, "stream_marketplace_daily", run_id)
+def stream_marketplace_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the daily marketplace stream from its saved progress until caught up; return the published table."""
+    out = job_folder(spark, "stream_marketplace_daily", source_id(base_dir))
     query = start_marketplace_daily(
         spark, feeds.table_path(base_dir, feeds.MARKETPLACE), f"{out}/checkpoint", f"{out}/daily"
     )

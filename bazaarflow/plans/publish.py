@@ -83,11 +83,13 @@ def load_mart(
 
 
 def refresh_sales_mart(spark: SparkSession, marketplace: DataFrame, international: DataFrame, out: str,
-                       schema: str = MART_SCHEMA) -> DataFrame:
+                       schema: str = MART_SCHEMA, kpi_dir: str | None = None, mart_dir: str | None = None) -> DataFrame:
     """Raw feeds to staging, fact, dimensions, KPI files, mart and dense calendar in one run.
 
-    ``out`` is the run's folder on shared storage.  Returns output and
-    row_count for each published output, counted from what was written.
+    ``out`` is the run's folder on shared storage.  The KPI files and the mart
+    lie there too unless they have places of their own, whose content is then
+    replaced.  Returns output and row_count for each published output, counted
+    from what was written.
     """
 
     def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -101,8 +103,8 @@ def refresh_sales_mart(spark: SparkSession, marketplace: DataFrame, internationa
     fact = publish("sales_fact", lambda: build_sales_fact(union_channels(stg_m, stg_i)))
     dim_date = publish("dim_date", lambda: build_dim_date(fact))
     dim_product = publish("dim_product", lambda: build_dim_product(fact))
-    kpi_counts = build_kpi_files(fact, f"{out}/kpi", skip_complete=True)
-    mart = load_mart(fact, dim_date, dim_product, location=f"{out}/mart", schema=schema)
+    kpi_counts = build_kpi_files(fact, kpi_dir or f"{out}/kpi", skip_complete=kpi_dir is None)
+    mart = load_mart(fact, dim_date, dim_product, location=mart_dir or f"{out}/mart", schema=schema)
     dense = publish("dim_date_dense", lambda: extend_calendar(dim_date))
     lost = [r.table_name for r in mart.where(~F.col("is_match")).collect()]
     if lost:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -25,6 +26,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def content_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when files are added to, removed from or rewritten in the given places."""
+    seen = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        size = fs.getContentSummary(p)
+        seen.append((size.getLength(), size.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

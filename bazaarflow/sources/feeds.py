@@ -77,23 +77,31 @@ def read_csv_feed(spark: SparkSession, path: str, line_breaks: bool = True) -> D
     return null_missing_tokens(df)
 
 
-def read_sales_export(spark: SparkSession, path: str) -> DataFrame:
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names of a CSV export exactly as its first line has them; Spark's reader renames empty and repeated ones."""
+    lines = spark.read.option("escape", '"').option("multiLine", True).option("emptyValue", "").option("nullValue", None).csv(path)
+    first = lines.first()
+    return [name or "" for name in first] if first else []
+
+
+def read_sales_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """A sales feed's CSV export under the column names that staging uses; names match in any letter case."""
-    return read_csv_feed(spark, path).withColumnsRenamed(EXPORT_HEADERS)
+    return read_csv_feed(spark, path, line_breaks).withColumnsRenamed(EXPORT_HEADERS)
 
 
-def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
+def source_profile(tables: dict[str, DataFrame], names: dict[str, list[str]] | None = None) -> DataFrame:
     """Row count, column count and column names of each raw source.
 
-    Column names come from each table's schema; the row count is one
-    distributed count per table, combined into one result with no join.
+    Column names come from ``names`` or else from each table's schema; the row
+    count is one distributed count per table, combined into one result with no join.
     """
+    names = names or {name: df.columns for name, df in tables.items()}
     rows = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("source"),
             F.col("n_rows").cast("bigint").alias("n_rows"),
-            F.lit(len(df.columns)).cast("int").alias("n_cols"),
-            F.array(*[F.lit(c) for c in df.columns]).cast("array<string>").alias("columns"),
+            F.lit(len(names[name])).cast("int").alias("n_cols"),
+            F.array(*[F.lit(c) for c in names[name]]).cast("array<string>").alias("columns"),
         )
         for name, df in tables.items()
     ]

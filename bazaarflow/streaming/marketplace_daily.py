@@ -7,8 +7,9 @@ day, so no lateness cut-off may drop it.  The state holds one row per
 sale date, which grows with the calendar, not with the number of lines,
 so keeping all of it is cheap.
 
-Each micro-batch publishes the complete daily table (one row per day)
-with an overwrite, which makes a replayed batch harmless.  Progress lives
+Each micro-batch publishes the complete daily table (one row per day) as a
+new version: readers always find a whole table, and a replayed batch is
+harmless.  Progress lives
 in the checkpoint folder, so a restarted query resumes where it stopped
 and ends with the same table as one uninterrupted run.
 """
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ..operators.fact import keyed_line_measures, line_values
 from ..operators.staging import REPAIR, stage_marketplace
-from ..plans.storage import is_directory
+from ..plans.storage import is_directory, read_stored, replace_stored
 
 
 def daily_net_from_lines(staged: DataFrame) -> DataFrame:
@@ -37,11 +38,12 @@ def daily_net_from_lines(staged: DataFrame) -> DataFrame:
 
 def _publish(output_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.select(
+        daily = batch.select(
             "sale_date",
             F.col("total_net_quantity").cast("bigint").alias("total_net_quantity"),
             F.col("total_net_revenue").cast("double").alias("total_net_revenue"),
-        ).write.mode("overwrite").parquet(output_path)
+        )
+        replace_stored(daily, output_path)
 
     return write
 
@@ -84,4 +86,4 @@ def start_marketplace_daily(
 
 def published_daily(spark: SparkSession, output_path: str) -> DataFrame:
     """The daily table as last published by the stream."""
-    return spark.read.parquet(output_path)
+    return read_stored(spark, output_path)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from bazaarflow.plans import jobs
+from bazaarflow.sources import feeds
 
 MARKETPLACE = '''extra,SKU,Date,Qty,Amount,currency,Status
 x, ab-1 ,04-30-22,"1,000","2,500.50",INR,Shipped
@@ -48,3 +51,22 @@ def test_profile_of_a_folder(spark, scratch):
     empty = os.path.join(scratch, "none")
     os.mkdir(empty)
     assert jobs.profile_csv_folder(spark, empty).collect() == []
+
+
+def test_headers_come_back_as_written(spark, scratch):
+    write(scratch, "a.csv", 'Size,Size,GROSS AMT,, "x"\n1,2,3,4,5\n')
+    write(scratch, "b.csv", "")
+    assert [tuple(r) for r in jobs.profile_csv_folder(spark, scratch).collect()] == [
+        ("a.csv", 1, 5, ["Size", "Size", "GROSS AMT", "", ' "x"']), ("b.csv", 0, 0, [])]
+
+
+def test_large_export_is_read_by_many_tasks(spark, scratch):
+    write(scratch, "big.csv", "a,b\n" + "1,2\n" * 200_000)
+    path = os.path.join(scratch, "big.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        counts = [feeds.read_csv_feed(spark, path, line_breaks=b).select(F.spark_partition_id()).distinct().count() for b in (True, False)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert counts[0] == 1 and counts[1] > 4

@@ -15,9 +15,9 @@ import heapq
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -183,26 +183,27 @@ def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of a pre-token that is no token itself: merge the pair of lowest rank, leftmost first, until none is left."""
     n = len(word)
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    pair = [ranks.get(word[i:i + 2]) for i in range(n - 1)]  # rank of the pair that starts here
-    pair += (None, None)
-    heap = [(rank, i) for i, rank in enumerate(pair) if rank is not None]
+    pair = [ranks.get(word[i:i + 2], -1) for i in range(n - 1)]  # rank of the pair that starts here
+    heap = [rank << 32 | i for i, rank in enumerate(pair) if rank >= 0]
+    pair += (-1, -1)
     heapq.heapify(heap)
     while heap:
-        rank, i = heapq.heappop(heap)
-        if pair[i] != rank:  # one half has been merged since
+        lowest = heapq.heappop(heap)
+        i = lowest & 0xFFFFFFFF
+        if pair[i] != lowest >> 32:  # one half has been merged since
             continue
         joined = after[i]
         end = after[i] = after[joined]
         before[end] = i
-        pair[joined] = None
-        pair[i] = new = ranks.get(word[i:after[end]]) if end < n else None
-        if new is not None:
-            heapq.heappush(heap, (new, i))
+        pair[joined] = -1
+        pair[i] = new = ranks.get(word[i:after[end]], -1) if end < n else -1
+        if new >= 0:
+            heapq.heappush(heap, new << 32 | i)
         left = before[i]
         if left >= 0:
-            pair[left] = new = ranks.get(word[left:end])
-            if new is not None:
-                heapq.heappush(heap, (new, left))
+            pair[left] = new = ranks.get(word[left:end], -1)
+            if new >= 0:
+                heapq.heappush(heap, new << 32 | left)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[word[i:after[i]]])
@@ -225,10 +226,14 @@ class BytePairs:
         self._prepare()
 
     def _prepare(self) -> None:
-        self.merged = lru_cache(maxsize=1 << 17)(lambda word: merged(word, self.ranks))
+        self.remembered = lru_cache(maxsize=1 << 19)(self._spelt)
+
+    def _spelt(self, word: bytes) -> bytes:
+        """The ids of a pre-token as 32-bit numbers end to end: unlike lists, millions of them don't slow Python down."""
+        return array("i", merged(word, self.ranks)).tobytes()
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "merged"}
+        return {k: v for k, v in self.__dict__.items() if k != "remembered"}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -247,8 +252,8 @@ class BytePairs:
         spans = pa.Array.from_buffers(pa.large_binary(), len(starts), [
             None, pa.py_buffer(np.append(starts, len(text)).astype(np.int64)), pa.py_buffer(text)])
         words = spans.take(pa.array(missed)).dictionary_encode()
-        spelt = [self.merged(w) if len(w) < 64 else merged(w, self.ranks) for w in words.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, spelt), np.int64, len(spelt))
+        spelt = [self.remembered(w) if len(w) < 64 else self._spelt(w) for w in words.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, spelt), np.int64, len(spelt)) // 4
         which = words.indices.to_numpy(zero_copy_only=False)
         counts[missed] = sizes[which] if len(missed) else 0
         offsets = np.cumsum(counts) - counts
@@ -256,7 +261,7 @@ class BytePairs:
         known = np.flatnonzero(entry >= 0)
         ids[offsets[known]] = self.ids[entry[known]]
         if len(missed):
-            pool = np.fromiter(chain.from_iterable(spelt), np.int32)
+            pool = np.frombuffer(b"".join(spelt), np.int32)
             repeats = sizes[which]
             inner = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
             ids[np.repeat(offsets[missed], repeats) + inner] = pool[np.repeat((np.cumsum(sizes) - sizes)[which], repeats) + inner]

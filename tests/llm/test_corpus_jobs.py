@@ -119,7 +119,7 @@ def test_packing_is_an_exact_layout(spark, documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = [r for r in odd_rows() if r[0] != 9] + [(20 + i, prose(random.Random(i), 40 * i)) for i in range(60)]
+    rows = [r for r in odd_rows() if r[0] != 9] + [(13, " " * 1_000_000 + "end"), (14, "end\n" + "\t" * 200_000)] + [(20 + i, prose(random.Random(i), 40 * i)) for i in range(60)]
     got = {(r.doc_id, r.piece): r for r in packing.pack_documents(spark, documents(rows)).collect()}
     total = 0
     for doc, text in rows:

@@ -226,7 +226,7 @@ class BytePairs:
         self._prepare()
 
     def _prepare(self) -> None:
-        self.remembered = lru_cache(maxsize=1 << 19)(self._spelt)
+        self.remembered = lru_cache(maxsize=1 << 18)(self._spelt)
 
     def _spelt(self, word: bytes) -> bytes:
         """The ids of a pre-token as 32-bit numbers end to end: unlike lists, millions of them don't slow Python down."""

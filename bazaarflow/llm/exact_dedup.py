@@ -12,6 +12,7 @@ text with a third of all rows crosses it once per task.
 from __future__ import annotations
 
 import hashlib
+import sys
 import math
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.llm.components import likely_in
-from bazaarflow.llm.tables import Workspace, read_corpus
+from bazaarflow.llm.tables import Workspace, read_corpus, small_batches
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Content that one hash table may hold.
@@ -82,10 +83,10 @@ def _collapse(bits: int, limit: int):
     """Groups of copies among the rows of one task; a full table is passed on and emptied."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, held = {}, 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, points, doc in zip(*(c.to_pylist() for c in batch.columns)):
                 if _add(table, text, points, doc, 1):
-                    held += len(text)
+                    held += sys.getsizeof(text)
                 if held > limit:
                     yield from _rows(table, None, bits)
                     table, held = {}, 0
@@ -96,7 +97,7 @@ def _collapse(bits: int, limit: int):
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of copies per bucket; the rows come sorted by bucket, so one table is held at a time."""
     table, current = {}, None
-    for batch in batches:
+    for batch in small_batches(batches):
         for bucket, text, _, points, doc, n in zip(*(c.to_pylist() for c in batch.columns)):
             if bucket != current:
                 yield from _rows(table, current, 0)

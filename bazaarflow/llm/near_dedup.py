@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.llm.components import connected_components, crowded_members, likely_in, rare_shingle_links, star_links
 from bazaarflow.llm.shingles import joined_words, mixed, shingle_set
-from bazaarflow.llm.tables import Workspace, read_corpus
+from bazaarflow.llm.tables import Workspace, read_corpus, small_batches
 
 #: Words in a shingle, and the similarity from which documents are linked, in percent.
 SHINGLE_WORDS = 4
@@ -76,7 +76,7 @@ def _texts(column: pa.Array) -> list[bytes]:
 def _sketches(width: int):
     """(doc_id, text) -> (doc_id, n_shingles, set_id, bands); the last two are null for an empty set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = (shingle_set(w, width) for w in joined_words(_texts(batch.column(1))))
             sizes, ids, minima = [], [], []
             for s in sets:
@@ -94,11 +94,9 @@ def _sketches(width: int):
 def _sets(width: int):
     """(doc_id, text) -> (doc_id, shingles)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                sets = [shingle_set(w, width).view(np.int64) for w in joined_words(_texts(part.column(1)))]
-                yield pa.record_batch({"doc_id": part.column(0), "shingles": pa.array(sets, pa.list_(pa.int64()))})
+        for part in small_batches(batches):
+            sets = [shingle_set(w, width).view(np.int64) for w in joined_words(_texts(part.column(1)))]
+            yield pa.record_batch({"doc_id": part.column(0), "shingles": pa.array(sets, pa.list_(pa.int64()))})
     return run
 
 

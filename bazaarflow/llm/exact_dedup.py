@@ -12,8 +12,8 @@ text with a third of all rows crosses it once per task.
 from __future__ import annotations
 
 import hashlib
-import sys
 import math
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from bazaarflow.llm.tables import Workspace
 
 
+def _centres(member: str, stars: int) -> Column:
+    """The centres of a bucket, at most ``stars`` different ones; an aggregate over its members."""
+    masks = [F.xxhash64("bucket", F.lit(i)) for i in range(stars)]
+    return F.array_distinct(F.array(*[F.min(F.col(member).bitwiseXOR(mask)).bitwiseXOR(mask) for mask in masks]))
+
+
 def star_links(ws: Workspace, buckets: DataFrame, member: str, stars: int = 2) -> DataFrame:
     """Candidate links (a, b), a < b, of the members that share a bucket.
 
@@ -20,11 +26,7 @@ def star_links(ws: Workspace, buckets: DataFrame, member: str, stars: int = 2) -
     """
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     buckets = ws.store(buckets.join(shared, "bucket", "left_semi"), "shared_buckets")
-    masks = {f"centre{i}": F.xxhash64("bucket", F.lit(i)) for i in range(stars)}
-    centres = (buckets.groupBy("bucket")
-               .agg(*[F.min(F.col(member).bitwiseXOR(mask)).alias(c) for c, mask in masks.items()])
-               .select("bucket", F.array_distinct(F.array(
-                   *[F.col(c).bitwiseXOR(mask) for c, mask in masks.items()])).alias("centres")))
+    centres = buckets.groupBy("bucket").agg(_centres(member, stars).alias("centres"))
     joined = buckets.join(centres, "bucket").select(F.col(member).alias("m"), F.explode("centres").alias("centre"))
     return joined.where("m != centre").select(F.least("m", "centre").alias("a"), F.greatest("m", "centre").alias("b")).distinct()
 
@@ -37,37 +39,69 @@ def crowded_members(ws: Workspace, member: str, components: DataFrame, stars: in
     buckets = ws.spark.read.parquet(f"{ws.folder}/shared_buckets").select("bucket", F.col(member).alias("member"))
     placed = (buckets.join(components, F.col("member") == F.col("node"), "left")
               .select("bucket", "member", F.coalesce("component", "member").alias("component")))
-    open_pairs = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_pairs = open_pairs.where((F.col("members") > stars + 1) & (F.col("low") < F.col("high")))
+    open_pairs = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.size(_centres("member", stars)).alias("centres"),
+                                              F.min("component").alias("low"), F.max("component").alias("high"))
+    open_pairs = open_pairs.where((F.col("members") > F.col("centres") + 1) & (F.col("low") < F.col("high")))
     return ws.store(placed.join(open_pairs, "bucket", "left_semi").select("member", "component").distinct(), "crowded")
 
 
+#: Slots of the table of estimated shingle counts that goes to every task (4 MB).
+COUNT_SLOTS = 1 << 20
+
+
+def _count_slot(shingle: Column) -> Column:
+    return F.pmod(shingle, F.lit(COUNT_SLOTS)).cast("int")
+
+
+def rarest_first(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The first shingles of each set, rarest first: ``sets`` without them, plus (place, shingle).
+
+    A set that is similar to one of at most its own size shares one of these
+    with it.  Counts are estimated: shingles that share a slot of a table of
+    fixed size are counted together.  All sets use the same order, which is all
+    that the rule needs, and no shingle is shuffled to be counted.
+    """
+    used = sets.select(F.explode("shingles").alias("s")).groupBy(_count_slot(F.col("s")).alias("slot")).agg(F.count("*").cast("int").alias("uses"))
+    every = sets.sparkSession.range(COUNT_SLOTS).select(F.col("id").cast("int").alias("slot")).join(used, "slot", "left")
+    ordered = F.array_sort(F.collect_list(F.struct("slot", F.coalesce("uses", F.lit(0)).alias("uses"))))
+    uses = every.agg(F.transform(ordered, lambda w: w["uses"])).scalar()
+    ranked = F.array_sort(F.transform("shingles", lambda s: F.struct(F.element_at("uses", _count_slot(s) + 1).alias("uses"), s.alias("shingle"))))
+    length = F.floor(F.col("n") * (100 - min_percent) / 100).cast("int") + 1
+    first = sets.withColumn("uses", uses).select("member", "component", "n", "set", F.slice(ranked, F.lit(1), length).alias("first"))
+    # A shingle of one set alone takes a place but meets nobody.
+    return (first.select("member", "component", "n", "set", F.posexplode("first").alias("place", "s"))
+            .where("s.uses > 1").select("member", "component", "n", "set", "place", "s.shingle"))
+
+
+def _size_band(size: str) -> Column:
+    """A number that grows with a set's size (a column or SQL expression), by 16 for each doubling."""
+    return F.expr(f"16 * length(bin({size})) + shiftright({size}, greatest(length(bin({size})) - 5, 0))")
+
+
 def rare_shingle_links(ws: Workspace, sets: DataFrame, min_percent: int) -> DataFrame:
     """All links (a, b) between similar sets of different components.
 
     ``sets`` holds (member, component, shingles).  With the shingles in one
-    order, rarest first, similar sets share one among the first of both: of
-    the larger set as many as it may lack, of the smaller one fewer still.  So
-    what a whole family of sets has in common hardly ever decides who meets.
+    order, rarest first, two sets can share no more than what follows the first
+    one they have in common.  So a set's place for a shingle bounds the size of
+    the sets it can be similar to through it, and only sets of such sizes meet.
+    What a whole family of sets has in common comes late in this order and
+    hardly ever decides who meets; what a set has for itself comes early and
+    keeps it from the sets that it is too different from.
     """
     sets = ws.store(sets.select("member", "component", "shingles", F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set")),
                     "crowded_sets")
-    each = sets.select("member", "component", "n", "set", F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
-    ordered = (each.join(common, "shingle").groupBy("member", "component", "n", "set")
-               .agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("shared")))
-    # Shingles of one set alone come first; they take places but meet nobody.
-    place = F.col("i") + F.col("n") - F.col("size")
-    first = (ordered.select("member", "component", "n", "set", F.size("shared").alias("size"), F.posexplode("shared").alias("i", "s"))
-             .where(place <= F.floor(F.col("n") * (100 - min_percent) / 100))
-             .select("s.shingle", "component", F.struct(
-                 "n", "member", "set", (place <= F.floor(F.col("n") * (100 - min_percent) / (100 + min_percent))).alias("early")).alias("m")))
-    groups = ws.store(first.groupBy("shingle", "component").agg(F.collect_list("m").alias("ms")), "rare_shingles")
-    a, b = F.col("x"), F.col("y")
-    pairs = (groups.toDF("shingle", "ca", "xs").join(groups.toDF("shingle", "cb", "ys"), "shingle").where("ca < cb")
-             .select(F.explode("xs").alias("x"), "ys").select("x", F.explode("ys").alias("y"))
-             .select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y"))  # the smaller set first
-             .where(F.col("x.early") & (F.col("x.n") * 100 >= F.col("y.n") * min_percent))
+    first = rarest_first(sets, min_percent)
+    most = F.floor((F.col("n") - F.col("place")) * (100 + min_percent) / min_percent) - F.col("n")
+    first = ws.store(first.withColumn("most", most.cast("int")).withColumn("least", F.ceil(F.col("n") * min_percent / 100).cast("int"))
+                     .where("most >= least"), "rare_shingles")
+    # The larger set of a pair looks for smaller ones, by bands of sizes.
+    smaller = first.where("most >= n").select("shingle", _size_band("n").alias("band"), F.struct("n", "member", "set").alias("x"),
+                                              F.col("component").alias("cx"), F.col("most").alias("mx"))
+    larger = first.select("shingle", F.explode(F.sequence(_size_band("least"), _size_band("least(most, n)"))).alias("band"),
+                          F.struct("n", "member", "set").alias("y"), F.col("component").alias("cy"), F.col("most").alias("my"), "least")
+    fitting = (F.col("x") < F.col("y")) & (F.col("cx") != F.col("cy")) & F.col("x.n").between(F.col("least"), F.col("my")) & (F.col("y.n") <= F.col("mx"))
+    pairs = (smaller.join(larger, ["shingle", "band"]).where(fitting)
              .select(F.col("x.member").alias("a"), F.col("x.set").alias("ha"), F.col("y.member").alias("b"), F.col("y.set").alias("hb")).distinct())
     own = sets.select("member", "set", "n", "shingles")
     shared = F.size(F.array_intersect("sa", "sb"))

@@ -68,8 +68,8 @@ def rarest_first(sets: DataFrame, min_percent: int) -> DataFrame:
     ranked = F.array_sort(F.transform("shingles", lambda s: F.struct(F.element_at("uses", _count_slot(s) + 1).alias("uses"), s.alias("shingle"))))
     length = F.floor(F.col("n") * (100 - min_percent) / 100).cast("int") + 1
     first = sets.withColumn("uses", uses).select("member", "component", "n", "set", F.slice(ranked, F.lit(1), length).alias("first"))
-    # A shingle of one set alone takes a place but meets nobody.
-    return (first.select("member", "component", "n", "set", F.posexplode("first").alias("place", "s"))
+    # A shingle of one set alone takes a place but meets nobody.  The outer form keeps Spark from sorting twice, once to look for empty sets.
+    return (first.select("member", "component", "n", "set", F.posexplode_outer("first").alias("place", "s"))
             .where("s.uses > 1").select("member", "component", "n", "set", "place", "s.shingle"))
 
 

@@ -6,6 +6,8 @@ import collections
 import random
 
 from bazaarflow.llm import line_dedup, near_dedup
+from bazaarflow.llm.components import rare_shingle_links
+from bazaarflow.llm.tables import Workspace
 
 
 def family(rng: random.Random, pairs: int, common: int, own: int, differing: int) -> list[str]:
@@ -32,3 +34,19 @@ def test_pairs_of_lines_on_one_template(spark, documents):
     got = line_dedup.find_repeated_lines(spark, documents(list(enumerate(texts)))).collect()
     assert collections.Counter(r.group_size for r in got) == {2: len(texts)}
     assert all(r.keep_doc_id == r.doc_id - r.doc_id % 2 for r in got)
+
+
+def test_rare_shingles_find_every_link_between_components(spark):
+    # Sets of 1 to 60 shingles that keep most of a common stock, so that many pairs lie close to the threshold.
+    rng = random.Random(3)
+    sets = [set(range(60))] * 2 + [{1}, {1}, {2}]
+    for i in range(300):
+        size = rng.choice([5, 9, 10, 30, 60])
+        sets.append({s for s in range(size) if rng.random() < 0.9} | {1000 * i + k for k in range(1000, 1000 + rng.randrange(6))} or {0})
+    rows = [(i, i % 40, sorted(s)) for i, s in enumerate(sets)]
+    found = rare_shingle_links(Workspace(spark, "links"), spark.createDataFrame(rows, "member long, component long, shingles array<long>"), 80)
+    expected = {(a, b) for b in range(len(sets)) for a in range(b)
+                if a % 40 != b % 40 and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(expected) > 500
+    links = [tuple(sorted(r)) for r in found.collect()]
+    assert len(links) == len(expected) and set(links) == expected

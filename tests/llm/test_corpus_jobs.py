@@ -125,8 +125,9 @@ def test_packing_is_an_exact_layout(spark, documents):
     for doc, text in rows:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], dtype="<u4")
         total += len(ids)
-        for k, start in enumerate(range(0, len(ids), 2048)):
-            part, r = ids[start:start + 2048], got.pop((doc, k))
+        cuts = [0, *range(len(ids) % 2048 or 2048, len(ids) + 1, 2048)]  # only the first piece may be shorter
+        for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            part, r = ids[start:end], got.pop((doc, k))
             assert (r.start, r.length, r.ids_crc32) == (start, len(part), zlib.crc32(part.tobytes()))
     assert not got
     layout = collections.defaultdict(list)
@@ -138,6 +139,12 @@ def test_packing_is_an_exact_layout(spark, documents):
     assert len(layout) <= math.ceil(total / 2048) + 1
 
 
+def test_only_the_first_piece_of_a_document_is_shorter(spark, documents):
+    got = packing.pack_documents(spark, documents([(1, " a" * 24), (2, " a" * 19), (3, " a" * 3)]), capacity=10).collect()
+    assert sorted((r.doc_id, r.piece, r.start, r.length) for r in got) == [
+        (1, 0, 0, 5), (1, 1, 5, 10), (1, 2, 15, 10), (2, 0, 0, 10), (2, 1, 10, 10), (3, 0, 0, 4)]
+
+
 def test_best_fit_takes_the_tightest_sequence():
     bins = packing.OpenSequences(10)
     assert [bins.place(n) for n in (7, 6, 5, 3, 4, 5, 10)] == [(0, 0), (1, 0), (2, 0), (0, 7), (1, 6), (2, 5), (3, 0)]

@@ -95,17 +95,22 @@ def products_bought_together(contents: DataFrame, min_orders: int = 2) -> DataFr
 def promotion_performance(marketplace: DataFrame) -> DataFrame:
     """Lines, orders, net sales and cancellations per promotion code; NULL stands for lines without any.
 
-    A line counts in full for every distinct code on it.
+    A line counts in full for every distinct code on it.  Orders are counted
+    apart from the sums: each order's codes become one short list first, so no
+    task holds every pair of order and code.
     """
     lines = fact_lines(stage_marketplace(marketplace, REPAIR, keep=("order_id", "promotion_ids")), ("order_id", "promotion_ids"))
     codes = F.array_distinct(F.filter(
         F.transform(F.split("promotion_ids", ","), strip_outer_space), lambda c: ~c.isin("", *MISSING_TOKENS)))
-    each = lines.select("order_id", "is_cancelled", "quantity", "revenue_local", F.explode_outer(codes).alias("promotion"))
+    lines = lines.withColumn("codes", F.when(F.size(codes) > 0, codes).otherwise(F.array(F.lit(None).cast("string"))))
     sold = ~F.col("is_cancelled")
-    return each.groupBy("promotion").agg(
+    totals = lines.select("is_cancelled", "quantity", "revenue_local", F.explode("codes").alias("promotion")).groupBy("promotion").agg(
         F.count("*").alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
         F.count_if("is_cancelled").alias("cancelled_lines"),
         F.coalesce(F.sum(F.when(sold, F.col("quantity"))), F.lit(0)).cast("bigint").alias("net_quantity"),
         F.coalesce(F.sum(F.when(sold, F.col("revenue_local"))), F.lit(0).cast(MONEY)).cast("double").alias("net_revenue"),
     )
+    of_order = lines.groupBy("order_id").agg(F.array_distinct(F.flatten(F.collect_set("codes"))).alias("codes"))
+    counted = of_order.where("order_id is not null").select(F.explode("codes").alias("code")).groupBy("code").agg(F.count("*").alias("orders"))
+    return totals.join(counted, F.col("promotion").eqNullSafe(F.col("code")), "left").select(
+        "promotion", "lines", F.coalesce("orders", F.lit(0)).alias("orders"), "cancelled_lines", "net_quantity", "net_revenue")

@@ -88,6 +88,17 @@ def test_promotion_performance(spark):
     assert rows(order_reports.promotion_performance(table)) == {("X", 2, 1, 1, 2, 10.0), ("y", 1, 1, 0, 2, 10.0), (None, 2, 2, 0, 2, 10.0)}
 
 
+def test_promotions_of_repeated_orders_make_no_pairs_of_order_and_code(spark):
+    table = orders(spark, {"promotion_ids": "a,b"}, {"promotion_ids": "b,a"}, {"promotion_ids": "b,c"}, {"promotion_ids": "b", "order_id": "o2"}, {})
+    result = order_reports.promotion_performance(table)
+    assert {(r.promotion, r.lines, r.orders) for r in result.collect()} == {("a", 2, 1), ("b", 4, 2), ("c", 1, 1), (None, 1, 1)}
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line.split("Aggregate [", 1)[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert keys and not any("order_id" in k and "promotion" in k for k in keys)
+    assert "distinct" not in plan.replace("array_distinct", "")
+
+
+
 def master(spark):
     prices = spark.createDataFrame([(1, "A", "old", "Kurta"), (2, "a ", "st-1", " N/A"), (3, "P", None, "Top")], PRICES)
     stock = spark.createDataFrame([(1, "A", "other", "1", "SET", None, None), (2, "S", "d1", "1", "", "#N/A", None), (3, None, "x", "1", "x", "x", None)], STOCK)

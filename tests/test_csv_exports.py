@@ -70,3 +70,18 @@ def test_large_export_is_read_by_many_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert counts[0] == 1 and counts[1] > 4
+
+
+def test_profile_splits_large_exports(spark, scratch):
+    write(scratch, "big.csv", "a,b\n" + '1,"x ""y"""\n' * 100_000)
+    write(scratch, "broken.csv", "a,b\n" + '1,"x\n\ny"\n' * 20_000)
+    write(scratch, "blank.csv", "a\n1\n  \n\n2\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        profile = jobs.profile_csv_folder(spark, scratch)
+        assert [(r.file, r.n_rows) for r in profile.collect()] == [("big.csv", 100_000), ("blank.csv", 3), ("broken.csv", 20_000)]
+        assert not feeds.may_have_line_breaks(spark, os.path.join(scratch, "big.csv"))
+        assert feeds.may_have_line_breaks(spark, os.path.join(scratch, "broken.csv"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -4,8 +4,9 @@ A line is the set of its character shingles: stretches of a fixed number of
 characters, shorter at the line's end.  One begins at every word, at every few
 characters of a long word and at every character of scripts that may do without
 spaces.  The smallest hashes of the set are its
-MinHash signature.  Every one of them is a band of its own, so similar lines
-meet in some bucket almost surely.  The members of a bucket are linked with its
+MinHash signature.  Every two of them that lie close together name a bucket, so
+similar lines meet in some bucket almost surely, while a common phrase alone
+brings no lines together.  The members of a bucket are linked with its
 outermost ones.  Sizes and parity bits of the sets rule out most links that
 can't be similar enough; the rest are confirmed by the exact Jaccard similarity
 of the sets.  Lines of larger buckets that are still in different groups, such
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bazaarflow.llm.components import connected_components, crowded_members, likely_in, rare_shingle_links, star_links
 from bazaarflow.llm.tables import Workspace, read_corpus
@@ -28,8 +30,9 @@ SHINGLE_CHARS = 16
 #: Characters from one shingle's start to the next: up to eight of a word in Latin letters, else one.
 STEP = r"[!-\x{24F}]{1,8}"
 MIN_PERCENT = 80
-#: At a similarity of 0.8 two lines share none of their 6 smallest hashes in about 1 of 15,000 cases.
-BANDS = 6
+#: Smallest hashes in a signature, and how many places apart two of them may lie to name a bucket.
+#: At a similarity of 0.8 two long lines share no bucket in about 1 of 30,000 cases, short ones more rarely.
+SMALLEST, REACH = 9, 2
 #: Lines that every line of a bucket is compared with at first.
 STARS = 8
 
@@ -57,6 +60,14 @@ def may_be_similar(min_percent: int) -> Column:
     return (both - differing) * 100 >= (both + differing) * min_percent
 
 
+def bucket_keys(smallest: list[str]) -> Column:
+    """The buckets of a line, from the columns that hold its smallest hashes in order; the last ones may be null."""
+    pairs = [(a, b) for i, a in enumerate(smallest) for b in smallest[i + 1:i + 1 + REACH]]
+    keys = [F.when(F.col(b).isNotNull(), F.xxhash64(a, b)) for a, b in pairs]
+    alone = F.when(F.col(smallest[1]).isNull(), F.xxhash64(smallest[0]))
+    return F.array_compact(F.array(F.coalesce(keys[0], alone), *keys[1:]))
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, line_id): every line that isn't blank, without blanks at its ends.
 
@@ -77,28 +88,30 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
     ``line_id`` is the line's hash.
     """
     ws = Workspace(spark, "line_dedup")
-    bands = [f"band{i}" for i in range(BANDS)]
-    lines = lines_of(docs).select("doc_id", "line_no", "line_id", F.xxhash64("doc_id", "line_no").alias("place"),
+    smallest = [f"hash{i}" for i in range(SMALLEST)]
+    lines = lines_of(docs).select("doc_id", "line_no", "line_id", F.xxhash64("doc_id", "line_no", "line_id").alias("place"),
                                   F.array_distinct(shingle_hashes(F.col("line"))).alias("shingles"))
-    sketched = ws.store(lines.select("doc_id", "line_no", "line_id", F.size("shingles").alias("n"),
-                                     parity_bits(0).alias("even"), parity_bits(1).alias("odd"),
-                                     F.slice(F.sort_array("shingles"), 1, BANDS).alias("smallest"))
-                        .select("doc_id", "line_no", "line_id", "n", "even", "odd",
-                                *[F.get("smallest", F.lit(i)).alias(b) for i, b in enumerate(bands)]),
+    sketched = ws.store(lines.select("doc_id", "line_no", "line_id", F.slice(F.sort_array("shingles"), 1, SMALLEST).alias("smallest"))
+                        .select("doc_id", "line_no", "line_id", *[F.get("smallest", F.lit(i)).alias(h) for i, h in enumerate(smallest)]),
                         "sketched")
-    distinct = sketched.groupBy("line_id").agg(*[F.min(b).alias(b) for b in bands])
-    buckets = distinct.select("line_id", F.explode(F.array_distinct(F.array(*bands))).alias("bucket")).where("bucket is not null")
+    distinct = sketched.groupBy("line_id").agg(*[F.min(h).alias(h) for h in smallest])
+    # Most buckets hold one line; a window drops them with a single shuffle.
+    members = F.count("*").over(Window.partitionBy("bucket"))
+    buckets = ws.store(distinct.select("line_id", F.explode(bucket_keys(smallest)).alias("bucket")).withColumn("members", members)
+                       .where("members > 1").select("bucket", "line_id"), "buckets")
     candidates = ws.store(star_links(ws, buckets, "line_id", STARS), "candidates")
 
     # One place in the corpus stands for all equal lines, so their texts need no shuffle to become one.
     met = likely_in("line_id", candidates.select(F.explode(F.array("a", "b")).alias("line_id")))
-    places = ws.store(sketched.where(met).groupBy("line_id").agg(
-        *[F.min(c).alias(c) for c in ("n", "even", "odd")], F.min(F.xxhash64("doc_id", "line_no")).alias("place")), "places")
-    possible = ws.store(candidates.join(places.toDF("a", "na", "ea", "oa", "pa"), "a").join(places.toDF("b", "nb", "eb", "ob", "pb"), "b")
+    places = ws.store(sketched.where(met).groupBy("line_id").agg(F.min(F.xxhash64("doc_id", "line_no", "line_id")).alias("place")), "places")
+    met_sets = ws.store(lines.where(likely_in("place", places)).select("place", "shingles").select(
+        "place", "shingles", F.size("shingles").alias("n"), parity_bits(0).alias("even"), parity_bits(1).alias("odd")), "met_sets")
+    sizes = places.join(met_sets.drop("shingles").distinct(), "place").select("line_id", "n", "even", "odd", "place")
+    possible = ws.store(candidates.join(sizes.toDF("a", "na", "ea", "oa", "pa"), "a").join(sizes.toDF("b", "nb", "eb", "ob", "pb"), "b")
                         .where(may_be_similar(min_percent)).select("a", "b", "na", "nb", "pa", "pb"), "possible")
 
     wanted = likely_in("place", possible.select(F.explode(F.array("pa", "pb")).alias("place")))
-    sets = lines.where(wanted).select("place", "shingles")
+    sets = met_sets.where(wanted).select("place", "shingles")
     links = (possible.join(sets.toDF("pa", "sa"), "pa").join(sets.toDF("pb", "sb"), "pb")
              .select("a", "b", "na", "nb", F.size(F.array_intersect("sa", "sb")).alias("shared"))
              .where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * min_percent))
@@ -106,7 +119,7 @@ def find_repeated_lines(spark: SparkSession, docs: DataFrame, min_percent: int =
     crowded = crowded_members(ws, "line_id", connected_components(ws, links, "stars"), STARS)
     crowded = ws.store(crowded.join(places.select("line_id", "place"), F.col("member") == F.col("line_id"))
                        .select("member", "component", "place"), "crowded_places")
-    open_sets = lines.where(likely_in("place", crowded)).select("place", "shingles").join(crowded, "place")
+    open_sets = met_sets.where(likely_in("place", crowded)).select("place", "shingles").join(crowded, "place")
     components = connected_components(ws, links.unionByName(rare_shingle_links(ws, open_sets, min_percent)))
 
     grouped = (sketched.select("doc_id", "line_no", "line_id").join(components, F.col("line_id") == F.col("node"), "left")

@@ -1,4 +1,4 @@
-"""The bound that rules out dissimilar lines never rules out a similar pair."""
+"""Dissimilar lines are ruled out early, and no similar pair is; all lines are made up."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from bazaarflow.llm import line_dedup
 from bazaarflow.llm.line_dedup import may_be_similar, parity_bits
+from bazaarflow.llm.tables import Workspace
 
 
 def test_parity_bits_keep_every_similar_pair(spark):
@@ -25,3 +27,21 @@ def test_parity_bits_keep_every_similar_pair(spark):
     similar = [len(set(r.a) & set(r.b)) * 100 >= len(set(r.a) | set(r.b)) * 80 for r in rows]
     assert all(r.kept for r, s in zip(rows, similar) if s) and sum(similar) > 50
     assert sum(not r.kept for r in rows) > 150
+
+
+def test_a_common_phrase_alone_brings_no_lines_together(spark, documents, monkeypatch):
+    rng, rows = random.Random(4), {}
+
+    def words(n, length=8):
+        return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=length)) for _ in range(n)]
+
+    class Counted(Workspace):
+        def store(self, df, name):
+            rows[name] = (stored := super().store(df, name)).count()
+            return stored
+
+    monkeypatch.setattr(line_dedup, "Workspace", Counted)
+    lines = [" ".join([phrase, *words(20)]) for phrase in words(40, 16) for _ in range(30)]
+    got = line_dedup.find_repeated_lines(spark, documents(list(enumerate(lines)))).collect()
+    assert len(got) == len(lines) and all(r.group_size == 1 for r in got)
+    assert rows["candidates"] == 0 and rows["crowded"] == 0

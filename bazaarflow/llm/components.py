@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bazaarflow.llm.tables import Workspace
 
@@ -45,32 +46,22 @@ def crowded_members(ws: Workspace, member: str, components: DataFrame, stars: in
     return ws.store(placed.join(open_pairs, "bucket", "left_semi").select("member", "component").distinct(), "crowded")
 
 
-#: Slots of the table of estimated shingle counts that goes to every task (4 MB).
-COUNT_SLOTS = 1 << 20
-
-
-def _count_slot(shingle: Column) -> Column:
-    return F.pmod(shingle, F.lit(COUNT_SLOTS)).cast("int")
-
-
-def rarest_first(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The first shingles of each set, rarest first: ``sets`` without them, plus (place, shingle).
+def rarest_first(ws: Workspace, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The first shingles of each set, rarest first: (member, component, n, set, place, shingle).
 
     A set that is similar to one of at most its own size shares one of these
-    with it.  Counts are estimated: shingles that share a slot of a table of
-    fixed size are counted together.  All sets use the same order, which is all
-    that the rule needs, and no shingle is shuffled to be counted.
+    with it.  Shingles of one component alone lead the order.  They take places
+    but link nothing, so they are left out here, and counting places from the
+    end takes only the shingles that several components share.
     """
-    used = sets.select(F.explode("shingles").alias("s")).groupBy(_count_slot(F.col("s")).alias("slot")).agg(F.count("*").cast("int").alias("uses"))
-    every = sets.sparkSession.range(COUNT_SLOTS).select(F.col("id").cast("int").alias("slot")).join(used, "slot", "left")
-    ordered = F.array_sort(F.collect_list(F.struct("slot", F.coalesce("uses", F.lit(0)).alias("uses"))))
-    uses = every.agg(F.transform(ordered, lambda w: w["uses"])).scalar()
-    ranked = F.array_sort(F.transform("shingles", lambda s: F.struct(F.element_at("uses", _count_slot(s) + 1).alias("uses"), s.alias("shingle"))))
-    length = F.floor(F.col("n") * (100 - min_percent) / 100).cast("int") + 1
-    first = sets.withColumn("uses", uses).select("member", "component", "n", "set", F.slice(ranked, F.lit(1), length).alias("first"))
-    # A shingle of one set alone takes a place but meets nobody.  The outer form keeps Spark from sorting twice, once to look for empty sets.
-    return (first.select("member", "component", "n", "set", F.posexplode_outer("first").alias("place", "s"))
-            .where("s.uses > 1").select("member", "component", "n", "set", "place", "s.shingle"))
+    uses = (sets.select("component", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.count("*").alias("uses"), F.min("component").alias("low"), F.max("component").alias("high")))
+    uses = ws.store(uses.where("low < high").select("shingle", "uses"), "shared_shingles")
+    shared = (sets.select("member", "component", "n", "set", F.explode("shingles").alias("shingle"))
+              .where(likely_in("shingle", uses)).join(uses, "shingle"))
+    from_end = F.dense_rank().over(Window.partitionBy("member", "set").orderBy(F.desc("uses"), F.desc("shingle")))
+    return (shared.withColumn("place", F.col("n") - from_end).where(F.col("place") <= F.floor(F.col("n") * (100 - min_percent) / 100))
+            .select("member", "component", "n", "set", "place", "shingle"))
 
 
 def _size_band(size: str) -> Column:
@@ -91,7 +82,7 @@ def rare_shingle_links(ws: Workspace, sets: DataFrame, min_percent: int) -> Data
     """
     sets = ws.store(sets.select("member", "component", "shingles", F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set")),
                     "crowded_sets")
-    first = rarest_first(sets, min_percent)
+    first = rarest_first(ws, sets, min_percent)
     most = F.floor((F.col("n") - F.col("place")) * (100 + min_percent) / min_percent) - F.col("n")
     first = ws.store(first.withColumn("most", most.cast("int")).withColumn("least", F.ceil(F.col("n") * min_percent / 100).cast("int"))
                      .where("most >= least"), "rare_shingles")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import random
 
+from pyspark.sql import functions as F
+
 from bazaarflow.llm import line_dedup, near_dedup
 from bazaarflow.llm.components import rare_shingle_links
 from bazaarflow.llm.tables import Workspace
@@ -50,3 +52,12 @@ def test_rare_shingles_find_every_link_between_components(spark):
     assert len(expected) > 500
     links = [tuple(sorted(r)) for r in found.collect()]
     assert len(links) == len(expected) and set(links) == expected
+
+
+def test_shingles_of_one_set_alone_bring_no_rows_however_many_there_are(spark):
+    # 1,500,000 different shingles, and one that all sets share.
+    own = F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.xxhash64("id", i))
+    sets = spark.range(3000).select(F.col("id").alias("member"), F.col("id").alias("component"), F.concat(F.array(F.lit(7).cast("long")), own).alias("shingles"))
+    ws = Workspace(spark, "links")
+    assert rare_shingle_links(ws, sets, 80).count() == 0
+    assert spark.read.parquet(f"{ws.folder}/rare_shingles").count() == 0
